@@ -10,12 +10,8 @@ OUTER_WHITESPACE = " \t\n\r\f\x0b"
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-NAN_PATTERN = r"^[+-]?(?i:nan)$"
-POS_INF_PATTERN = r"^[+]?(?i:inf|infinity)$"
-NEG_INF_PATTERN = r"^-(?i:inf|infinity)$"
-
-INT_MIN = -2147483648
-INT_MAX = 2147483647
+# A decimal number, or a NaN or (signed) infinity spelling.
+FLOAT_PATTERN = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:inf|infinity)|(?i:nan))$"
 
 
 def _col(c: str | Column) -> Column:
@@ -27,9 +23,7 @@ def clean_text(c: str | Column) -> Column:
 
     Trimming comes first so spaces inside quotes survive: "  ' I-95 ' " gives " I-95 ".
     """
-    trimmed = F.btrim(_col(c), F.lit(OUTER_WHITESPACE))
-    unquoted = F.regexp_replace(trimmed, "'", "")
-    return F.when(unquoted != "", unquoted)
+    return F.nullif(F.regexp_replace(F.btrim(_col(c), F.lit(OUTER_WHITESPACE)), "'", ""), F.lit(""))
 
 
 def is_decimal_text(c: str | Column) -> Column:
@@ -40,12 +34,7 @@ def is_decimal_text(c: str | Column) -> Column:
 def parse_double(c: str | Column) -> Column:
     """Decimal text as a double; NaN and +/-inf spellings give NaN and infinities; else NULL."""
     v = _col(c)
-    return (
-        F.when(is_decimal_text(v), v.try_cast("double"))
-        .when(v.rlike(NAN_PATTERN), F.lit(float("nan")))
-        .when(v.rlike(POS_INF_PATTERN), F.lit(float("inf")))
-        .when(v.rlike(NEG_INF_PATTERN), F.lit(float("-inf")))
-    )
+    return F.when(v.rlike(FLOAT_PATTERN), v.try_cast("double"))
 
 
 def parse_int(c: str | Column) -> Column:
@@ -54,9 +43,7 @@ def parse_int(c: str | Column) -> Column:
     Non-numbers, non-finite values and numbers outside the 32-bit range give NULL.
     """
     v = _col(c)
-    d = F.when(is_decimal_text(v), v.try_cast("double"))
-    in_range = (d > F.lit(INT_MIN - 1.0)) & (d < F.lit(INT_MAX + 1.0))
-    return F.when(in_range, d.cast("int"))
+    return F.when(is_decimal_text(v), v.try_cast("double").try_cast("int"))
 
 
 def parse_typed(c: str | Column, data_type: str) -> Column:

@@ -124,16 +124,32 @@ def typed_feed(spark, base_dir: str) -> DataFrame:
     return typed_records(read_feed(spark, base_dir))
 
 
+def keyed_feed(spark, base_dir: str) -> DataFrame:
+    """The renamed feed with only the structure key cleaned and typed; other values stay text."""
+    from spanlens.functions.text import clean_text, parse_typed
+    from spanlens.sources.feed import read_feed, rename_inventory
+
+    named = rename_inventory(read_feed(spark, base_dir))
+    return named.withColumns(
+        {k: parse_typed(clean_text(F.col(k)), presets.INVENTORY_TYPES[k]) for k in presets.STRUCTURE_KEY}
+    )
+
+
+def value_types() -> dict:
+    """Declared types of the inventory columns other than the structure key."""
+    return {c: t for c, t in presets.INVENTORY_TYPES.items() if c not in presets.STRUCTURE_KEY}
+
+
 def current_from_feed(spark, base_dir: str) -> DataFrame:
     """Current structures straight from the raw feed.
 
     Copies of a record are identical, so picking the latest row per structure needs no
-    separate pass over record_id: the feed is cleaned and typed row by row, then one
-    aggregate on the structure key keeps the winner.
+    separate pass over record_id. Only the key is typed before the aggregate on the
+    structure key; the other values are cleaned and typed once, on the winning rows.
     """
-    from spanlens.sources.feed import read_feed, rename_inventory, type_inventory
+    from spanlens.sources.feed import type_inventory
 
-    return current_structures(type_inventory(rename_inventory(read_feed(spark, base_dir))))
+    return type_inventory(current_structures(keyed_feed(spark, base_dir)), value_types())
 
 
 def prepared_from_feed(spark, base_dir: str) -> PreparedAssets:

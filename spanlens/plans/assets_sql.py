@@ -21,7 +21,7 @@ def clean_sql(expr: str) -> str:
 def parse_double_sql(v: str) -> str:
     return (
         f"CASE WHEN regexp_matches({v}, '{DECIMAL_RE}') THEN TRY_CAST({v} AS DOUBLE) "
-        f"WHEN regexp_matches({v}, '^[+-]?(?i:nan)$') THEN CAST('NaN' AS DOUBLE) "
+        f"WHEN regexp_matches({v}, '^(?i:nan)$') THEN CAST('NaN' AS DOUBLE) "
         f"WHEN regexp_matches({v}, '^[+]?(?i:inf|infinity)$') THEN CAST('Infinity' AS DOUBLE) "
         f"WHEN regexp_matches({v}, '^-(?i:inf|infinity)$') THEN CAST('-Infinity' AS DOUBLE) END"
     )

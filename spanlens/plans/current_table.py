@@ -15,13 +15,14 @@ structure keeps the set of record ids it has seen and the winner rule is commuta
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spanlens import presets
+from spanlens.sources.feed import type_inventory
 
 LOG_SCHEMA = T.StructType(
     [
@@ -35,10 +36,19 @@ LOG_SCHEMA = T.StructType(
 class CurrentTable:
     """One row per structure: latest received_at wins, ties to the larger record_id."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = presets.STRUCTURE_KEY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = presets.STRUCTURE_KEY,
+        types: Mapping[str, str] | None = None,
+    ):
+        """`types` names text columns of merged rows to clean and type after the winner
+        is chosen (so the per-structure aggregate moves raw text, not parsed values)."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.types = dict(types or {})
 
     # -- log -----------------------------------------------------------------
     def _log(self) -> DataFrame | None:
@@ -87,11 +97,12 @@ class CurrentTable:
             F.min("received_at").alias("first_received_at"),
             F.collect_set("record_id").alias("record_ids"),
         )
-        return agg.select(
+        out = agg.select(
             *[F.col(c) if c in self.key else F.col(f"__row.{c}").alias(c) for c in rows.columns],
             "first_received_at",
             "record_ids",
         )
+        return type_inventory(out, self.types) if self.types else out
 
     def merge(self, rows: DataFrame, batch_ids: DataFrame) -> int:
         """Merge typed `rows` of the files in `batch_ids`; return the new version number."""

@@ -13,6 +13,8 @@ from spanlens.functions.text import clean_text, parse_typed
 from spanlens.operators import profiling
 from spanlens.plans.assets import (
     current_from_feed,
+    keyed_feed,
+    value_types,
     latest_per_key,
     prepare_assets as prepare_table,
     typed_feed,
@@ -24,7 +26,6 @@ from spanlens.sources.feed import (
     read_feed,
     read_fixes,
     rename_inventory,
-    type_inventory,
 )
 from spanlens.storage import new_scratch_dir
 
@@ -145,8 +146,8 @@ def upsert_current_assets(spark: SparkSession, base_dir: str, table_path: str |
     Files are merged in order of arrival; the result does not depend on how the files
     are grouped, and re-running resumes from the last committed version.
     """
-    table = CurrentTable(spark, table_path or new_scratch_dir(spark, "current-assets"))
-    feed = type_inventory(rename_inventory(read_feed(spark, base_dir)))
+    table = CurrentTable(spark, table_path or new_scratch_dir(spark, "current-assets"), types=value_types())
+    feed = keyed_feed(spark, base_dir)
     batches = read_batches(spark, base_dir)
     years = [
         r["y"] for r in batches.select(F.year("arrived_at").alias("y")).distinct().orderBy("y").collect()
