@@ -29,6 +29,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("data_path", T.StringType()),
         T.StructField("batch_ids", T.ArrayType(T.LongType())),
+        T.StructField("stream_epoch", T.LongType()),
     ]
 )
 
@@ -67,6 +68,14 @@ class CurrentTable:
         row = log.agg(F.max_by("data_path", "version").alias("p"), F.max("version").alias("v")).first()
         return (row["v"] or 0), row["p"]
 
+    def last_epoch(self) -> int:
+        """The last stream micro-batch merged, or -1."""
+        log = self._log()
+        if log is None:
+            return -1
+        v = log.agg(F.max("stream_epoch")).first()[0]
+        return -1 if v is None else v
+
     def merged_batches(self) -> DataFrame:
         """batch_id of every file merged so far."""
         log = self._log()
@@ -104,8 +113,9 @@ class CurrentTable:
         )
         return type_inventory(out, self.types) if self.types else out
 
-    def merge(self, rows: DataFrame, batch_ids: DataFrame) -> int:
-        """Merge typed `rows` of the files in `batch_ids`; return the new version number."""
+    def merge(self, rows: DataFrame, batch_ids: DataFrame, epoch: int | None = None) -> int:
+        """Merge `rows` of the files in `batch_ids` (or of stream micro-batch `epoch`);
+        return the new version number."""
         version, _ = self.head()
         incoming = self._summarize(rows)
         existing = self.stored()
@@ -120,6 +130,7 @@ class CurrentTable:
             F.lit(version + 1).cast("bigint").alias("version"),
             F.lit(data_path).alias("data_path"),
             "batch_ids",
+            F.lit(epoch).cast("bigint").alias("stream_epoch"),
         )
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
         return version + 1
