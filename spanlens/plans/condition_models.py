@@ -188,3 +188,40 @@ def train_balanced_tree(spark: SparkSession, base_dir: str, out_path: str | None
     path = out_path or new_scratch_dir(spark, "balanced-tree")
     metrics.confusion_matrix(scored, COND, "prediction", CLASSES).write.parquet(f"{path}/confusion_matrix")
     return _report(scored)
+
+
+# -- hyper-parameter searches -------------------------------------------------------------
+
+
+def tuning_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training rows (features after replace_extremes) with their three stratified folds."""
+    from spanlens.operators.sampling import stratified_folds
+
+    train, _ = _split(model_rows(spark, base_dir))
+    folded = stratified_folds(train.select(*KEY, *FEATURES, COND), KEY, COND, k=3, seed=presets.SEED)
+    return stage(folded, "tuning-folds")
+
+
+def _parallelism() -> int:
+    return int(os.environ.get("SPANLENS_FIT_PARALLELISM", "8"))
+
+
+def tune_forest(spark: SparkSession, base_dir: str, grid=presets.FOREST_GRID) -> DataFrame:
+    """Three-fold search over forest settings: mean accuracy per setting and the best."""
+    from spanlens.operators import tuning
+
+    return tuning.tune_forest(tuning_rows(spark, base_dir), FEATURES, COND, grid, seed=presets.SEED, parallelism=_parallelism())
+
+
+def tune_boosted_trees(spark: SparkSession, base_dir: str, grid=presets.BOOSTING_GRID) -> DataFrame:
+    """Three-fold search over boosting settings: mean accuracy per setting and the best."""
+    from spanlens.operators import tuning
+
+    return tuning.tune_boosted_trees(tuning_rows(spark, base_dir), FEATURES, COND, grid, seed=presets.SEED, parallelism=_parallelism())
+
+
+def tune_mlp(spark: SparkSession, base_dir: str, grid=presets.MLP_GRID) -> DataFrame:
+    """Three-fold search over network settings: mean accuracy per setting and the best."""
+    from spanlens.operators import tuning
+
+    return tuning.tune_mlp(tuning_rows(spark, base_dir), FEATURES, COND, grid, seed=presets.SEED, parallelism=_parallelism())
