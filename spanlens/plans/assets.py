@@ -140,16 +140,25 @@ def value_types() -> dict:
     return {c: t for c, t in presets.INVENTORY_TYPES.items() if c not in presets.STRUCTURE_KEY}
 
 
-def current_from_feed(spark, base_dir: str) -> DataFrame:
+def current_from_feed(spark, base_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Current structures straight from the raw feed.
 
     Copies of a record are identical, so picking the latest row per structure needs no
     separate pass over record_id. Only the key is typed before the aggregate on the
     structure key; the other values are cleaned and typed once, on the winning rows.
+    With `columns`, only those values ride through the aggregate (the scan is pruned to
+    them, since fields inside the winner's struct cannot be pruned afterwards).
     """
     from spanlens.sources.feed import type_inventory
 
-    return type_inventory(current_structures(keyed_feed(spark, base_dir)), value_types())
+    keyed = keyed_feed(spark, base_dir)
+    if columns is not None:
+        wanted = set(columns) | {"received_at", "record_id"}
+        keep = list(presets.STRUCTURE_KEY) + [
+            c for c in keyed.columns if c in wanted and c not in presets.STRUCTURE_KEY
+        ]
+        keyed = keyed.select(*keep)
+    return type_inventory(current_structures(keyed), value_types())
 
 
 def prepared_from_feed(spark, base_dir: str) -> PreparedAssets:

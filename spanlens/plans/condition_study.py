@@ -236,7 +236,7 @@ def approx_cost_medians_by_state(spark: SparkSession, base_dir: str) -> DataFram
     from spanlens.functions.text import is_finite
     from spanlens.plans.assets import current_from_feed
 
-    current = current_from_feed(spark, base_dir)
+    current = current_from_feed(spark, base_dir, ["Total_Project_Cost", "Bridge_Improvement_Cost"])
     accuracy = int(round(1 / presets.MEDIAN_REL_ERROR))
     proj = F.when(is_finite(F.col("Total_Project_Cost")), F.col("Total_Project_Cost"))
     bridge = F.when(is_finite(F.col("Bridge_Improvement_Cost")), F.col("Bridge_Improvement_Cost"))

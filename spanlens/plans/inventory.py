@@ -136,7 +136,8 @@ def apply_fixes(current: DataFrame, fixes: DataFrame, fields=FIX_FIELDS) -> Data
 
 def apply_record_fixes(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the corrected current table: fixes applied, retired structures removed."""
-    fixed = apply_fixes(current_from_feed(spark, base_dir), read_fixes(spark, base_dir))
+    current = current_from_feed(spark, base_dir, FIX_FIELDS)
+    fixed = apply_fixes(current, read_fixes(spark, base_dir))
     return write_table(fixed, out_path or new_scratch_dir(spark, "corrected-current"))
 
 
