@@ -187,7 +187,7 @@ def round_floats(df: DataFrame, scale: int = 2, exclude: Sequence[str] = ()) ->
     return df.withColumns({c: F.round(_c(c), scale) for c in targets}) if targets else df
 
 
-def column_statistics(
+def statistics_exprs(
     df: DataFrame,
     missing_cols: Sequence[str] = (),
     median_cols: Sequence[str] = (),
@@ -195,12 +195,8 @@ def column_statistics(
     mode_cols: Sequence[str] = (),
     mode_domains: Mapping[str, Sequence[str]] | None = None,
     rel_error: float = 0.1,
-) -> dict:
-    """Row count, missing counts, medians, finite means and modes in a single aggregate.
-
-    This is the one pass a cleaning plan needs: the result is bounded by the number of
-    columns, and every fill then becomes a literal in one projection.
-    """
+) -> list[Column]:
+    """Aggregate expressions for row count, missing counts, medians, finite means and modes."""
     mode_domains = mode_domains or {}
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, c in enumerate(missing_cols):
@@ -216,7 +212,16 @@ def column_statistics(
         if c in mode_domains:
             v = F.when(v.isin(list(mode_domains[c])), v)
         aggs.append(F.mode(v, deterministic=True).alias(f"mode{i}"))
-    row = df.agg(*aggs).first()
+    return aggs
+
+
+def unpack_statistics(
+    row: Mapping,
+    missing_cols: Sequence[str] = (),
+    median_cols: Sequence[str] = (),
+    mean_cols: Sequence[str] = (),
+    mode_cols: Sequence[str] = (),
+) -> dict:
     return {
         "n": row["n"],
         "missing": {c: row[f"miss{i}"] for i, c in enumerate(missing_cols)},
@@ -224,3 +229,22 @@ def column_statistics(
         "mean": {c: row[f"mean{i}"] for i, c in enumerate(mean_cols)},
         "mode": {c: row[f"mode{i}"] for i, c in enumerate(mode_cols)},
     }
+
+
+def column_statistics(
+    df: DataFrame,
+    missing_cols: Sequence[str] = (),
+    median_cols: Sequence[str] = (),
+    mean_cols: Sequence[str] = (),
+    mode_cols: Sequence[str] = (),
+    mode_domains: Mapping[str, Sequence[str]] | None = None,
+    rel_error: float = 0.1,
+) -> dict:
+    """Row count, missing counts, medians, finite means and modes in a single aggregate.
+
+    This is the one pass a cleaning plan needs: the result is bounded by the number of
+    columns, and every fill then becomes a literal in one projection.
+    """
+    aggs = statistics_exprs(df, missing_cols, median_cols, mean_cols, mode_cols, mode_domains, rel_error)
+    row = df.agg(*aggs).first()
+    return unpack_statistics(row.asDict(), missing_cols, median_cols, mean_cols, mode_cols)

@@ -78,8 +78,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Exact k nearest other rows of the same class (squared Euclidean, ties by key).
 
-    Rows of each class are ordered along the feature with the largest spread and cut into
-    blocks of `block_size` consecutive rows. Each row first compares itself with its own
+    Rows of each class are ordered along a unit direction weighted by each feature's
+    spread and cut into blocks of `block_size` consecutive rows. Each row first compares itself with its own
     and the adjacent blocks; its k-th distance r is then checked against the gap to the
     first block outside the window: if gap^2 > r no outside row can be closer, so the
     answer is exact. Rows that fail the check retry with a window twice as wide. Work
@@ -89,7 +89,19 @@ def nearest_neighbours(
     key = list(key)
     cols = list(cols)
     spread = rows.agg(*[F.stddev_pop(c).alias(c) for c in cols]).first()
-    sort_col = max(cols, key=lambda c: spread[c] or 0.0)
+    weights = {c: float(spread[c] or 0.0) for c in cols}
+    norm = sum(w * w for w in weights.values()) ** 0.5
+    if norm == 0:
+        weights = {c: (1.0 if i == 0 else 0.0) for i, c in enumerate(cols)}
+        norm = 1.0
+    # Sort along a unit direction weighted by spread: |w.(x - y)| <= |x - y| keeps the
+    # pruning bound exact, and mixing in every feature breaks most ties along it.
+    projection = None
+    for c, w in weights.items():
+        term = F.col(c) * F.lit(w / norm)
+        projection = term if projection is None else projection + term
+    rows = rows.withColumn("__proj", projection)
+    sort_col = "__proj"
     bounds = rows.groupBy(label).agg(
         F.min(sort_col).alias("__lo"), F.max(sort_col).alias("__hi"), F.count(F.lit(1)).alias("__n")
     )
@@ -101,7 +113,7 @@ def nearest_neighbours(
         F.when(F.col("__hi") > F.col("__lo"), (F.col(sort_col) - F.col("__lo")) / (F.col("__hi") - F.col("__lo")))
         .otherwise(F.lit(0.0)) * F.lit(0.999999),
     )
-    ranked = rank_within(scaled, label, ["__u", *key], "__u", 1024)
+    ranked = rank_within(scaled, label, ["__u", sort_col, *key], "__u", 1024)
     n_blocks = F.greatest(F.floor(F.col("__n") / F.lit(block_size)), F.lit(1))
     blocked = ranked.withColumn(
         "__blk", F.least(F.floor((F.col("__rank") - 1) / F.lit(block_size)), n_blocks - 1).cast("bigint")

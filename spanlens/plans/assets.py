@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spanlens import presets
 from spanlens.functions.labels import location_type
-from spanlens.operators.cleaning import column_statistics
+from spanlens.operators.cleaning import statistics_exprs, unpack_statistics
 from spanlens.storage import stage
 
 
@@ -78,19 +78,24 @@ def prepare_assets(
     coordinates to two decimals and adds Location_Type. Fill columns that were dropped
     are skipped. All statistics come from one aggregate over the staged input.
     """
-    if stage_input:
-        current = stage(current, "current-structures")
     cond = presets.CONDITION
     inv = [c for c in inventory if c in current.columns]
-    stats = column_statistics(
-        current,
+    lists = dict(
         missing_cols=inv,
         median_cols=[c for c in median_cols if c in current.columns],
         mean_cols=[c for c in mean_cols if c in current.columns],
         mode_cols=[c for c in mode_cols if c in current.columns],
-        mode_domains={cond: presets.CONDITION_CLASSES},
-        rel_error=rel_error,
     )
+    exprs = statistics_exprs(
+        current, **lists, mode_domains={cond: presets.CONDITION_CLASSES}, rel_error=rel_error
+    )
+    if stage_input:
+        # The statistics are observed while the staged copy is written: one pass, not two.
+        observation = Observation("cleaning-statistics")
+        current = stage(current.observe(observation, *exprs), "current-structures")
+        stats = unpack_statistics(observation.get, **lists)
+    else:
+        stats = unpack_statistics(current.agg(*exprs).first().asDict(), **lists)
     n = stats["n"]
     dropped = [c for c in inv if n and 100.0 * stats["missing"][c] / n > sparse_pct]
     kept = [c for c in current.columns if c not in dropped]
