@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 # Characters stripped from both ends of a value.
 OUTER_WHITESPACE = " \t\n\r\f\x0b"
 
-# A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
+# A plain decimal number: optional sign, digits with an optional fraction, optional
+# exponent. Text made only of these characters that Spark's (Java's) double parser
+# accepts is exactly such a number; checking the characters and casting is much cheaper
+# than a regular expression per value.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# A decimal number, or a NaN or (signed) infinity spelling.
-FLOAT_PATTERN = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:inf|infinity)|(?i:nan))$"
+DECIMAL_CHARS = "0123456789+-.eE"
+# Spellings of NaN and the infinities that are accepted (case-insensitive).
+SPECIAL_FLOATS = ("nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
 
 
 def _col(c: str | Column) -> Column:
@@ -23,18 +27,24 @@ def clean_text(c: str | Column) -> Column:
 
     Trimming comes first so spaces inside quotes survive: "  ' I-95 ' " gives " I-95 ".
     """
-    return F.nullif(F.regexp_replace(F.btrim(_col(c), F.lit(OUTER_WHITESPACE)), "'", ""), F.lit(""))
+    return F.nullif(F.translate(F.btrim(_col(c), F.lit(OUTER_WHITESPACE)), "'", ""), F.lit(""))
+
+
+def _decimal_chars_only(v: Column) -> Column:
+    return F.translate(v, DECIMAL_CHARS, "") == F.lit("")
 
 
 def is_decimal_text(c: str | Column) -> Column:
     """True when the text is a plain decimal number (no NaN, infinity or separators)."""
-    return _col(c).rlike(DECIMAL_PATTERN)
+    v = _col(c)
+    return _decimal_chars_only(v) & v.try_cast("double").isNotNull()
 
 
 def parse_double(c: str | Column) -> Column:
     """Decimal text as a double; NaN and +/-inf spellings give NaN and infinities; else NULL."""
     v = _col(c)
-    return F.when(v.rlike(FLOAT_PATTERN), v.try_cast("double"))
+    special = F.lower(v).isin(list(SPECIAL_FLOATS))
+    return F.when(_decimal_chars_only(v) | special, v.try_cast("double"))
 
 
 def parse_int(c: str | Column) -> Column:
@@ -43,7 +53,7 @@ def parse_int(c: str | Column) -> Column:
     Non-numbers, non-finite values and numbers outside the 32-bit range give NULL.
     """
     v = _col(c)
-    return F.when(is_decimal_text(v), v.try_cast("double").try_cast("int"))
+    return F.when(_decimal_chars_only(v), v.try_cast("double").try_cast("int"))
 
 
 def parse_typed(c: str | Column, data_type: str) -> Column:
