@@ -302,3 +302,14 @@ def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = split(assets(spark, base_dir).select(*KEY, COND), KEY, presets.TEST_FRACTION, presets.SEED)
     train = rows.where(~F.col("is_test")).drop("is_test")
     return folds(train, KEY, COND, k=3, seed=presets.SEED).select(*KEY, COND, "fold")
+
+
+def condition_shares_by_age_band(spark: SparkSession, base_dir: str, width: int = 10) -> DataFrame:
+    """Share of each condition within each age band (0-9, 10-19, ... years; NULL age dropped).
+
+    Shows how condition falls with age, the driver the study's risk rules rely on.
+    """
+    a = assets(spark, base_dir).where(F.col("Bridge_Age_yr").isNotNull())
+    banded = a.withColumn("age_band", (F.floor(F.col("Bridge_Age_yr") / F.lit(width)) * F.lit(width)).cast("int"))
+    out = summaries.group_share(banded, "age_band", COND)
+    return out.select("age_band", COND, "n", "Percentage")

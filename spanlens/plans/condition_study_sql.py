@@ -250,3 +250,9 @@ SELECT State_Code, Structure_Number, Bridge_Condition,
   CAST((row_number() OVER (PARTITION BY Bridge_Condition ORDER BY h, State_Code, Structure_Number) - 1) % 3 AS INTEGER) AS fold
 FROM train WHERE h >= 0.2
 """
+
+CONDITION_SHARES_BY_AGE_BAND_SQL = ASSETS_PRELUDE + """
+SELECT CAST(floor(Bridge_Age_yr / 10) * 10 AS INTEGER) AS age_band, Bridge_Condition, CAST(count(*) AS BIGINT) AS n,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY CAST(floor(Bridge_Age_yr / 10) * 10 AS INTEGER)) AS Percentage
+FROM assets WHERE Bridge_Age_yr IS NOT NULL GROUP BY 1, 2
+"""

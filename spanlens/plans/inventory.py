@@ -203,3 +203,19 @@ def distinct_condition_values(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = typed.groupBy(presets.CONDITION).agg(F.count(F.lit(1)).alias("n"))
     in_domain = F.coalesce(F.col(presets.CONDITION).isin(list(presets.CONDITION_CLASSES)), F.lit(False))
     return counts.withColumn("in_domain", in_domain)
+
+
+def submission_lateness_by_state(spark: SparkSession, base_dir: str, late_after_days: int = 90) -> DataFrame:
+    """Per submitting jurisdiction: records, records without an inspection time, records that
+    arrived more than `late_after_days` after their inspection, and the late share of the
+    records that have one. Finds senders whose data arrive stale."""
+    typed = typed_feed(spark, base_dir)
+    lag = F.unix_micros("received_at") - F.unix_micros("inspected_at")
+    late = lag > F.lit(late_after_days * 86_400_000_000)
+    out = typed.groupBy("State_Code").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(F.col("inspected_at").isNull()).alias("n_without_inspection"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("n_late"),
+    )
+    dated = F.col("n_records") - F.col("n_without_inspection")
+    return out.withColumn("pct_late", F.try_divide(F.lit(100.0) * F.col("n_late"), dated))

@@ -202,3 +202,13 @@ SELECT Bridge_Condition, CAST(count(*) AS BIGINT) AS n,
        coalesce(Bridge_Condition IN ({_CLASSES}), false) AS in_domain
 FROM typed GROUP BY 1
 """
+
+SUBMISSION_LATENESS_BY_STATE_SQL = TYPED_PRELUDE + """
+SELECT State_Code, CAST(count(*) AS BIGINT) AS n_records,
+  CAST(count(*) FILTER (WHERE inspected_at IS NULL) AS BIGINT) AS n_without_inspection,
+  CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(inspected_at) > 90 * 86400000000) AS BIGINT) AS n_late,
+  CASE WHEN count(inspected_at) > 0
+       THEN 100.0 * count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(inspected_at) > 90 * 86400000000) / count(inspected_at)
+  END AS pct_late
+FROM typed GROUP BY 1
+"""

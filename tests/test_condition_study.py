@@ -13,6 +13,7 @@ CASES = [
     (cs.location_condition_score, sql.LOCATION_CONDITION_SCORE_SQL, ["Location_Type"]),
     (cs.material_condition_shares, sql.MATERIAL_CONDITION_SHARES_SQL, ["Main_Span_Material", "Bridge_Condition"]),
     (cs.material_frequency_rank, sql.MATERIAL_FREQUENCY_RANK_SQL, ["Main_Span_Material"]),
+    (cs.condition_shares_by_age_band, sql.CONDITION_SHARES_BY_AGE_BAND_SQL, ["age_band", "Bridge_Condition"]),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (inv.incomplete_columns, sql.INCOMPLETE_COLUMNS_SQL, ["column_name"]),
     (inv.missing_percent_by_state, sql.MISSING_PERCENT_BY_STATE_SQL, ["State_Code", "column_name"]),
     (inv.distinct_condition_values, sql.DISTINCT_CONDITION_VALUES_SQL, ["Bridge_Condition"]),
+    (inv.submission_lateness_by_state, sql.SUBMISSION_LATENESS_BY_STATE_SQL, ["State_Code"]),
 ]
 
 
