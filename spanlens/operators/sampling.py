@@ -75,14 +75,17 @@ def nearest_neighbours(
     label: str,
     k: int = 5,
     block_size: int = 64,
+    first_window: int = 4,
+    growth: int = 4,
 ) -> DataFrame:
     """Exact k nearest other rows of the same class (squared Euclidean, ties by key).
 
     Rows of each class are ordered along a unit direction weighted by each feature's
     spread and cut into blocks of `block_size` consecutive rows. Each row first compares itself with its own
-    and the adjacent blocks; its k-th distance r is then checked against the gap to the
-    first block outside the window: if gap^2 > r no outside row can be closer, so the
-    answer is exact. Rows that fail the check retry with a window twice as wide. Work
+    and the `first_window` blocks on either side; its k-th distance r is then checked
+    against the gap to the first block outside the window: if gap^2 > r no outside row
+    can be closer, so the answer is exact. Rows that fail the check retry with a window
+    `growth` times as wide, so a handful of passes settles every row. Work
     grows with rows x window, never with all pairs of a class, and a class is never
     gathered into one task. Returns (key, label, nbr_rank 1..k, neighbour key and features).
     """
@@ -123,7 +126,7 @@ def nearest_neighbours(
 
     pending = blocked
     found = []
-    w = 1
+    w = first_window
     while True:
         cand = pending.withColumn("__cblk", F.explode(F.sequence(F.col("__blk") - w, F.col("__blk") + w)))
         nb = blocked.select(
@@ -177,7 +180,7 @@ def nearest_neighbours(
         if unresolved.isEmpty():
             break
         pending = stage(blocked.join(unresolved, [label, *key], "left_semi"), "neighbour-pending")
-        w *= 2
+        w *= growth
     out = found[0]
     for extra in found[1:]:
         out = out.unionByName(extra)
