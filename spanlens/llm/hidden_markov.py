@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.llm.marked_words import sums_by_text
-from spanlens.llm.matching import pack, unpack
+from spanlens.llm.matching import bucket_count, pack, unpack
 from spanlens.storage import stage
 
 #: Hidden states, and classes that the words are dealt to by their last letters.
@@ -83,7 +83,7 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
 
 def with_corpus_counts(blocks: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Replace each block's `counts` by `sums` over the whole corpus; also count the words of each class."""
-    buckets = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(blocks)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 #: Text that a block holds, but for one longer document; bounds the memory of a task.
 BLOCK_BYTES = 8 << 20
 
+#: Buckets per shuffle partition; a bucket is what a task holds at a time.
+BUCKETS_PER_PARTITION = 8
+
 _MESSAGE = "bucket int, block long, keys binary, refs binary, owners binary, sizes binary, bodies binary"
 _ANSWER = "block long, ids binary, digests binary, offsets binary, refs binary, sizes binary"
 _SPANS = "doc_id long, digest long, at array<int>, size array<int>"
@@ -132,7 +135,7 @@ def shared_spans(
     places, start shifts and sizes. Spans that touch are united; documents without any are
     left out.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(docs)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The number of the task and of its batch: a task that runs again gives the same names.
@@ -213,6 +216,11 @@ def shared_spans(
     return answers.groupBy("block").applyInArrow(deliver, _SPANS)
 
 
+def bucket_count(rows: DataFrame) -> int:
+    """How many buckets keys are dealt to; follows the partitions that the session sets for its data."""
+    return BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of every range, on end."""
     before = np.cumsum(sizes) - sizes

@@ -86,7 +86,7 @@ def prefix_intervals(
 def _tails(bodies: np.ndarray, starts: np.ndarray, left: np.ndarray) -> np.ndarray:
     """The bytes after a match as big-endian words, zero beyond the `left` bytes there are."""
     padded = np.concatenate([bodies, np.zeros(MATCH_BYTES + TAIL_BYTES + 8, dtype=np.uint8)])
-    tail = padded[(starts + MATCH_BYTES)[:, None] + np.arange(TAIL_BYTES)]
+    tail = np.lib.stride_tricks.sliding_window_view(padded, TAIL_BYTES)[starts + MATCH_BYTES]
     tail[np.arange(TAIL_BYTES) >= left[:, None]] = 0
     return tail.view(">u8").astype(np.uint64)
 
