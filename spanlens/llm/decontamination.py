@@ -95,6 +95,15 @@ def _hits_by_join(rows: DataFrame, windows: DataFrame) -> DataFrame:
     return rows.join(hits, "row", "left").withColumn("hits", F.coalesce("found", F.array())).drop("row", "found")
 
 
+def _worked_out(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    The optimizer may copy a plain column into every expression that uses it, also into
+    those that run once per word; it doesn't do so with what a generator returns.
+    """
+    return rows.drop(name).select("*", F.explode(F.array(value)).alias(name))
+
+
 def find_passages(docs: DataFrame, windows: DataFrame, text: str = "text", set_windows: int = SET_WINDOWS) -> DataFrame:
     """Add what `benchmark_windows` occur in each document.
 
@@ -103,9 +112,9 @@ def find_passages(docs: DataFrame, windows: DataFrame, text: str = "text", set_w
     one, also with null or repeated keys; a null or empty text has no words and no hits.
     Columns of `docs` under these names are replaced.
     """
-    rows = docs.withColumn("words", normalised_words(F.col(text)))
+    rows = _worked_out(docs, "words", normalised_words(F.col(text)))
     if windows.count() <= set_windows:
-        rows = rows.withColumn("hits", _hits_by_set(windows))
+        rows = _worked_out(rows, "hits", _hits_by_set(windows))
     else:
         rows = _hits_by_join(rows, windows)
 

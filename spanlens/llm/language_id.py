@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.llm.carried import result_schema
 from spanlens.llm.labelled_sample import sample_per_label
 
 #: Labelled documents per language that the fit may use.
@@ -107,7 +108,7 @@ class ByteNetwork:
                 back = back * keep + rec.T @ d_rec
         return grads, loss
 
-    def fit(self, windows: np.ndarray, targets: np.ndarray, updates: int = 300, batch: int = 128) -> ByteNetwork:
+    def fit(self, windows: np.ndarray, targets: np.ndarray, updates: int = 160, batch: int = 128) -> ByteNetwork:
         """Adam on random batches of equally long windows; windows is (window, time)."""
         rng = np.random.default_rng(11)
         mean = {n: np.zeros_like(v) for n, v in self.weights.items()}
@@ -198,8 +199,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork, text: str = "text"
                 columns = [rows.column(0), pa.array(names[best], pa.string()), pa.array(score)]
                 yield pa.RecordBatch.from_arrays(columns, names=[key, "lang_pred", "score"])
 
-    kind = docs.schema[key].dataType.simpleString()
     readable = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
     return docs.select(F.col(key), readable.alias("text")).mapInArrow(
-        run, f"`{key}` {kind}, lang_pred string, score double"
+        run, result_schema(docs, key, "lang_pred string, score double")
     )

@@ -106,7 +106,8 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[opens], ends[np.append(opens[1:], True)[: len(ends)]]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """Rows of doc_id, digest, text as binary and perhaps marks, in blocks of bounded size."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column(2)).to_numpy(zero_copy_only=False))
         cuts = np.searchsorted(ends, np.arange(BLOCK_BYTES, int(ends[-1]) if len(ends) else 0, BLOCK_BYTES)) + 1
@@ -140,7 +141,7 @@ def shared_spans(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The number of the task and of its batch: a task that runs again gives the same names.
         block = TaskContext.get().partitionId() << 24
-        for texts in _blocks(batches):
+        for texts in read_blocks(batches):
             found = read(texts)
             places = found.ask
             to = (places.keys.astype(np.uint64) >> np.uint64(17)) % np.uint64(buckets)
@@ -227,7 +228,8 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)
 
 
-def with_digest(docs: DataFrame, text: str, key: str) -> DataFrame:
+def with_digest(docs: DataFrame, text: str, key: str, *carried: str) -> DataFrame:
     """doc_id, digest and text as binary; the two together tell rows with a repeated id apart."""
     binary = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    return docs.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(binary).alias("digest"), binary.alias("text"))
+    named = [F.col(key).cast("long").alias("doc_id"), F.xxhash64(binary).alias("digest"), binary.alias("text")]
+    return docs.select(*named, *carried)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.llm.carried import result_schema
 from spanlens.llm.marked_words import MARK, WordCodes, crosses_words, encode_words, sums_by_text
 
 #: Distinct words a task remembers before it starts a new table; bounds its memory.
@@ -102,6 +103,5 @@ def encode_pieces(docs: DataFrame, model_path: str | Path, text: str = "text", k
                 yield pa.RecordBatch.from_arrays([rows.column(0), lists, pa.array(decoded, pa.string())], names=names)
 
     names = [key, "token_ids", "decoded"]
-    kind = docs.schema[key].dataType.simpleString()
     source = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return source.mapInArrow(run, f"`{key}` {kind}, token_ids array<int>, decoded string")
+    return source.mapInArrow(run, result_schema(docs, key, "token_ids array<int>, decoded string"))

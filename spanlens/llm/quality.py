@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.llm.carried import result_schema
 from spanlens.llm.labelled_sample import sample_per_label
 
 #: Labelled documents that the fit may use.
@@ -177,6 +178,5 @@ def score_quality(docs: DataFrame, model: BoostedTrees, text: str = "text", key:
                 scores = pa.array(trees.predict(_statistics(rows.column(1))))
                 yield pa.RecordBatch.from_arrays([rows.column(0), scores], names=[key, "score"])
 
-    kind = docs.schema[key].dataType.simpleString()
     source = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return source.mapInArrow(run, f"`{key}` {kind}, score double")
+    return source.mapInArrow(run, result_schema(docs, key, "score double"))

@@ -15,8 +15,10 @@ from spanlens.llm.decontamination import benchmark_windows, find_passages, items
 from spanlens.llm.hidden_markov import score_texts
 from spanlens.llm.labelled_sample import fold_of
 from spanlens.llm.language_id import fit_languages, identify_languages
+from spanlens.llm.nearest_vectors import nearest
 from spanlens.llm.piece_codec import encode_pieces
 from spanlens.llm.quality import fit_quality, score_quality
+from spanlens.llm.shingle_join import similar_documents
 from spanlens.llm.substring_dedup import remove_repeated_words
 from spanlens.llm.suffix_dedup import remove_repeated_bytes
 from spanlens.llm.token_counts import count_tokens, load_vocabulary
@@ -122,3 +124,15 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    groups = similar_documents(read(spark, sf_dir, "documents"), shingle_words=3, percent=90)
+    return groups.drop("digest")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every embedding whose id is divisible by 20."""
+    vectors = read(spark, sf_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)

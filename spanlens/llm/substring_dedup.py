@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.llm.matching import Block, Found, Places, ragged, settled, shared_spans, with_digest
@@ -91,7 +91,7 @@ def repeated_passages(docs: DataFrame, match_words: int = MATCH_WORDS) -> DataFr
     return shared_spans(marked.select("doc_id", "digest", "text", flat_marks("marks")), windows, earlier)
 
 
-def flat_marks(marks: str):
+def flat_marks(marks: str | Column) -> Column:
     """Spans as one flat array of positions and sizes by turns."""
     return F.flatten(F.transform(marks, lambda m: F.array(m["at"], m["size"]))).alias("marks")
 

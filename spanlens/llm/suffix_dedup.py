@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spanlens.llm.matching import Block, Found, Places, owners_by_key, ragged, settled, shared_spans, with_digest
 from spanlens.llm.rolling import STEP, BYTE_CODES, byte_window_hashes, range_hashes, window_hashes, window_minima
@@ -161,16 +162,17 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     return shared_spans(marked, shared_cells, repeats)
 
 
-def remove_repeated_bytes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, *carried: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Texts without the 50-byte strings that an earlier document also holds.
 
-    Columns: `key` (as a long), `n_bytes`, `n_removed`, `n_spans` (removed runs) and `kept`
-    (remaining bytes; a cut can fall inside a character). Every row is returned. A null text
+    Columns: `key` (as a long), `n_bytes`, `n_removed`, `n_spans` (removed runs), `kept`
+    (remaining bytes; a cut can fall inside a character) and the `carried` ones. Every row is returned. A null text
     is empty. Rows with the same id are not earlier than each other, and rows with a null id
     keep all their bytes and take none from others.
     """
-    rows = with_digest(docs, text, key)
-    spans = stage(repeated_strings(rows.where(F.col("doc_id").isNotNull())), "repeated-strings")
+    rows = with_digest(docs, text, key, *carried)
+    known = rows.select("doc_id", "digest", "text").where(F.col("doc_id").isNotNull())
+    spans = stage(repeated_strings(known), "repeated-strings")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,8 +185,10 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", key: str = "doc_i
                 removed.append(sum(size))
                 runs.append(len(at))
             columns = [batch.column(0), *(pa.array(x, pa.int64()) for x in (totals, removed, runs))]
-            columns.append(pa.array(kept, pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, names=[key, "n_bytes", "n_removed", "n_spans", "kept"])
+            columns += [pa.array(kept, pa.binary()), *batch.columns[4:]]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    joined = rows.join(spans, ["doc_id", "digest"], "left").select("doc_id", "text", "at", "size")
-    return joined.mapInArrow(cut, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary")
+    joined = rows.join(spans, ["doc_id", "digest"], "left").select("doc_id", "text", "at", "size", *carried)
+    schema = StructType.fromDDL(f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = StructType([*schema.fields, *(docs.schema[c] for c in carried)])
+    return joined.mapInArrow(cut, schema)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlens.llm.carried import result_schema
 from spanlens.llm.marked_words import MARK, WordCodes, crosses_words, encode_words, sums_by_text
 
 #: Distinct words a task remembers before it starts a new table; bounds its memory.
@@ -103,6 +104,5 @@ def count_tokens(docs: DataFrame, vocabulary: dict[str, float], text: str = "tex
                 counts = pa.array(counter.count(rows.column(1).to_pylist()))
                 yield pa.RecordBatch.from_arrays([rows.column(0), counts], names=[key, "n_tokens"])
 
-    kind = docs.schema[key].dataType.simpleString()
     source = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return source.mapInArrow(run, f"`{key}` {kind}, n_tokens long")
+    return source.mapInArrow(run, result_schema(docs, key, "n_tokens long"))
