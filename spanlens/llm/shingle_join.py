@@ -2,8 +2,9 @@
 
 Documents with equal sets are one class. For the rest, two sets can only reach the
 threshold if they share one of their first shingles in a common order, so only sets that do
-are compared; the order puts long shingles first, which are rarely shared by chance. All
-sets with such a shingle meet in one task. There a tree holds, for every node, the union of
+are compared; the order puts long shingles first, which are rarely shared by chance. A look
+at somewhat more shingles, of which similar sets share several, rules out most documents
+that have just a passage in common. All sets with one of the first shingles meet in one task. There a tree holds, for every node, the union of
 the bitmaps of its sets and the range of their sizes; two trees are walked together, and a
 pair of nodes is left when the largest possible overlap is too small or when all its sets
 are linked already. What remains is compared exactly.
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.llm.components import connected_components
@@ -73,9 +74,14 @@ def set_numbers(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mixed(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
-def _prefix(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """First shingles of a set of which a similar set must hold one."""
-    return sizes - -(-sizes * percent // 100) + 1
+def _first_common(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles of a set, in order, must hold one that a similar set has too."""
+    return sizes + (-sizes * percent // 100) + 1
+
+
+def _least_common(sizes: np.ndarray | Column) -> np.ndarray | Column:
+    """How many more common shingles are looked for: one for every ten."""
+    return (sizes + 9) // 10 if isinstance(sizes, np.ndarray) else F.ceil(sizes / 10)
 
 
 class SignatureTree:
@@ -200,13 +206,15 @@ def similar_documents(
     sketches = stage(numbered.mapInArrow(describe, ", ".join(f"{c} long" for c in described)), "shingle-sketches")
     known = rows.where(F.col("doc_id").isNotNull())
     head = F.min(F.struct("doc_id", "digest")).alias("head")
-    classes = sketches.where((F.col("n_shingles") > 0) & (F.col("doc_id") != _NO_ID)).groupBy("set_id").agg(head)
+    classes = sketches.where((F.col("n_shingles") > 0) & (F.col("doc_id") != _NO_ID)).groupBy("set_id")
+    classes = classes.agg(head, F.max("n_shingles").alias("n"))
 
     def prefixes(block: Block) -> Found:
         keys, offsets = shingle_sets(block, shingle_words)
         sizes = np.diff(offsets)
         doc = np.repeat(np.arange(len(sizes)), sizes)
-        at = np.flatnonzero(np.arange(len(keys)) - offsets[doc] < _prefix(sizes, percent)[doc])
+        reach = _first_common(sizes, percent) - 1 + _least_common(sizes)
+        at = np.flatnonzero(np.arange(len(keys)) - offsets[doc] < reach[doc])
         shared, ask = settled(keys[at], block.ids[doc[at]], earlier=False)
         places = Places(keys[at[ask]], at[ask], _NONE, _NONE, _NONE)
         return Found(offsets, places, at[shared], np.ones(len(shared), dtype=np.int64))
@@ -219,9 +227,10 @@ def similar_documents(
         for block in read_blocks(batches):
             keys, offsets = shingle_sets(block, shingle_words)
             sets = [keys[a:b] for a, b in zip(offsets, offsets[1:])]
+            until = _first_common(np.diff(offsets), percent)
             firsts = [
-                np.concatenate([own[a : a + n] for a, n in zip(marks[::2], marks[1::2])])
-                for own, marks in zip(sets, block.marks)
+                np.concatenate([own[a : min(a + n, end)] for a, n in zip(marks[::2], marks[1::2])])
+                for own, marks, end in zip(sets, block.marks, until)
             ]
             lists = [pa.array(x, pa.list_(pa.int64())) for x in (sets, firsts)]
             columns = [pa.array(set_numbers(keys, offsets)), *lists]
@@ -229,10 +238,14 @@ def similar_documents(
 
     spans = stage(shared_spans(known, prefixes, elsewhere), "shared-shingles")
     marks = flat_marks(F.arrays_zip("at", "size"))
-    # One row per class goes on, and only if one of its first shingles stands elsewhere too.
-    marked = spans.join(classes.select("head.*"), ["doc_id", "digest"]).select("doc_id", "digest", marks)
+    # One row per class goes on, if enough of its first shingles stand elsewhere too: a similar
+    # set has at least this share of its size, so it looks for as many common ones.
+    least = _least_common(F.ceil(F.col("n") * percent / 100))
+    common = F.aggregate("size", F.lit(0), lambda total, n: total + n)
+    marked = spans.join(classes.select("head.*", "n"), ["doc_id", "digest"]).where(common >= least)
+    marked = marked.select("doc_id", "digest", marks)
     marked = known.join(marked, ["doc_id", "digest"]).select("doc_id", "digest", "text", "marks")
-    sets = marked.mapInArrow(spell, "id long, shingles array<long>, firsts array<long>").dropDuplicates(["id"])
+    sets = marked.mapInArrow(spell, "id long, shingles array<long>, firsts array<long>")
     components = connected_components(_linked_in_groups(stage(sets, "shingle-sets"), percent))
     group = F.coalesce("component_id", "set_id").alias("group")
     grouped = classes.join(components.withColumnRenamed("id", "set_id"), "set_id", "left")
