@@ -4,7 +4,8 @@ Documents with equal sets are one class. For the rest, two sets can only reach t
 threshold if they share one of their first shingles in a common order, so only sets that do
 are compared; the order puts long shingles first, which are rarely shared by chance. A look
 at somewhat more shingles, of which similar sets share several, rules out most documents
-that have just a passage in common. All sets with one of the first shingles meet in one task. There a tree holds, for every node, the union of
+that have just a passage in common. The
+others form groups around common first shingles, and a group meets in one task. There a tree holds, for every node, the union of
 the bitmaps of its sets and the range of their sizes; two trees are walked together, and a
 pair of nodes is left when the largest possible overlap is too small or when all its sets
 are linked already. What remains is compared exactly.
@@ -25,7 +26,7 @@ from spanlens.llm.rolling import mixed, range_hashes, window_hashes
 from spanlens.llm.substring_dedup import flat_marks, word_bounds
 from spanlens.storage import stage
 
-#: Sets of one shingle that a task compares; larger groups meet in pairs of parts.
+#: Sets of one group that a task compares; larger groups meet in pairs of parts.
 GROUP_SETS = 2000
 #: Children of a tree node, and words of 64 bits in a bitmap.
 FAN, BITMAP_WORDS = 8, 16
@@ -260,18 +261,22 @@ def similar_documents(
 
 
 def _linked_in_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between sets that meet at a shingle."""
+    """Links (a, b) between similar sets.
+
+    Sets that hold a common first shingle, directly or through others, form a group, so each
+    set is sent to one place. Groups over `GROUP_SETS` are dealt to parts, and every pair of
+    parts meets.
+    """
     meets = sets.select("id", F.explode("firsts").alias("shingle"))
-    groups = meets.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")
-    )
-    # Shingles at which the very same sets meet do the same work; one of them is enough.
-    groups = groups.where("n > 1").groupBy("n", "members").agg(F.min("shingle").alias("shingle"))
-    parts = F.ceil(F.col("n") / GROUP_SETS).cast("int")
-    meets = meets.join(groups.select("shingle", parts.alias("parts")), "shingle")
+    hubs = meets.groupBy("shingle").agg(F.min("id").alias("b"))
+    groups = connected_components(meets.join(hubs, "shingle").select(F.col("id").alias("a"), "b"))
+    groups = groups.union(groups.select(F.col("component_id"), "component_id").distinct())
+    parts = groups.groupBy("component_id").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("parts"))
+    meets = groups.join(parts, "component_id")
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts")).cast("int")
     meets = meets.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    meets = meets.select("id", "shingle", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
+    ends = (F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
+    meets = meets.select("id", "component_id", *ends)
 
     def link(group: pa.Table) -> pa.Table:
         ids = group["id"].to_numpy()
@@ -283,4 +288,4 @@ def _linked_in_groups(sets: DataFrame, percent: int) -> DataFrame:
         return pa.table([pa.array(x) for x in found], names=["a", "b"])
 
     members = meets.join(sets.select("id", "shingles"), "id")
-    return members.groupBy("shingle", "x", "y").applyInArrow(link, "a long, b long").where("a != b")
+    return members.groupBy("component_id", "x", "y").applyInArrow(link, "a long, b long").where("a != b")
