@@ -13,6 +13,7 @@ are linked already. What remains is compared exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from spanlens.llm.substring_dedup import flat_marks, word_bounds
 from spanlens.storage import stage
 
 #: Sets of one group that a task compares; larger groups meet in pairs of parts.
-GROUP_SETS = 2000
+GROUP_SETS = 4000
 #: Children of a tree node, and words of 64 bits in a bitmap.
 FAN, BITMAP_WORDS = 8, 16
 _NONE = np.empty(0, dtype=np.int64)
@@ -234,8 +235,8 @@ def similar_documents(
                 for own, marks, end in zip(sets, block.marks, until)
             ]
             lists = [pa.array(x, pa.list_(pa.int64())) for x in (sets, firsts)]
-            columns = [pa.array(set_numbers(keys, offsets)), *lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "shingles", "firsts"])
+            columns = [pa.array(set_numbers(keys, offsets)), pa.array(np.diff(offsets)), *lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "shingles", "firsts"])
 
     spans = stage(shared_spans(known, prefixes, elsewhere), "shared-shingles")
     marks = flat_marks(F.arrays_zip("at", "size"))
@@ -246,7 +247,7 @@ def similar_documents(
     marked = spans.join(classes.select("head.*", "n"), ["doc_id", "digest"]).where(common >= least)
     marked = marked.select("doc_id", "digest", marks)
     marked = known.join(marked, ["doc_id", "digest"]).select("doc_id", "digest", "text", "marks")
-    sets = marked.mapInArrow(spell, "id long, shingles array<long>, firsts array<long>")
+    sets = marked.mapInArrow(spell, "id long, n long, shingles array<long>, firsts array<long>")
     components = connected_components(_linked_in_groups(stage(sets, "shingle-sets"), percent))
     group = F.coalesce("component_id", "set_id").alias("group")
     grouped = classes.join(components.withColumnRenamed("id", "set_id"), "set_id", "left")
@@ -264,28 +265,35 @@ def _linked_in_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between similar sets.
 
     Sets that hold a common first shingle, directly or through others, form a group, so each
-    set is sent to one place. Groups over `GROUP_SETS` are dealt to parts, and every pair of
-    parts meets.
+    set is sent to one place. In groups over `GROUP_SETS`, sets meet those in the same band
+    of sizes and in the one below; bands are dealt to parts if need be, and all parts meet.
     """
     meets = sets.select("id", F.explode("firsts").alias("shingle"))
     hubs = meets.groupBy("shingle").agg(F.min("id").alias("b"))
     groups = connected_components(meets.join(hubs, "shingle").select(F.col("id").alias("a"), "b"))
     groups = groups.union(groups.select(F.col("component_id"), "component_id").distinct())
-    parts = groups.groupBy("component_id").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("parts"))
-    meets = groups.join(parts, "component_id")
+    counts = groups.groupBy("component_id").agg((F.count("*") > GROUP_SETS).alias("large"))
+    # Similar sets are in the same band or in neighbouring ones.
+    width = -math.log(percent / 100) * 1.0001 if percent < 100 else 1.0
+    band = F.floor(F.log("n") / width)
+    bands = F.when(F.col("large"), F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))
+    meets = groups.join(counts, "component_id").join(sets.select("id", "n"), "id")
+    meets = stage(meets.select("id", "component_id", F.explode(bands).alias("band")), "shingle-groups")
+    group = ["component_id", "band"]
+    parts = meets.groupBy(*group).agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts")).cast("int")
-    meets = meets.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    ends = (F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
-    meets = meets.select("id", "component_id", *ends)
+    meets = meets.join(parts, group).withColumn("part", part)
+    meets = meets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    meets = meets.select("id", *group, F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
 
-    def link(group: pa.Table) -> pa.Table:
-        ids = group["id"].to_numpy()
+    def link(rows: pa.Table) -> pa.Table:
+        ids = rows["id"].to_numpy()
         found = [_NONE, _NONE]
         if len(ids) > 1:
-            shingles = group["shingles"].combine_chunks()
+            shingles = rows["shingles"].combine_chunks()
             flat, offsets = shingles.flatten().to_numpy(), shingles.offsets.to_numpy() - shingles.offsets[0].as_py()
             found = link_sets([flat[a:b] for a, b in zip(offsets, offsets[1:])], ids, percent)
         return pa.table([pa.array(x) for x in found], names=["a", "b"])
 
     members = meets.join(sets.select("id", "shingles"), "id")
-    return members.groupBy("component_id", "x", "y").applyInArrow(link, "a long, b long").where("a != b")
+    return members.groupBy(*group, "x", "y").applyInArrow(link, "a long, b long").where("a != b")
