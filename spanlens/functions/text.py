@@ -37,7 +37,8 @@ def _decimal_chars_only(v: Column) -> Column:
 def is_decimal_text(c: str | Column) -> Column:
     """True when the text is a plain decimal number (no NaN, infinity or separators)."""
     v = _col(c)
-    return _decimal_chars_only(v) & v.try_cast("double").isNotNull()
+    number = v.try_cast("double")
+    return _decimal_chars_only(v) & number.isNotNull() & (F.abs(number) < F.lit(float("inf")))
 
 
 def parse_double(c: str | Column) -> Column:

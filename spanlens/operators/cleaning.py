@@ -65,7 +65,7 @@ def drop_missing_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _finite_or_null(name: str) -> Column:
-    v = _c(name).cast("double")
+    v = _c(name).try_cast("double")
     return F.when(is_finite(v), v)
 
 
@@ -82,7 +82,7 @@ def median_values(
         return {}
     aggs = []
     for i, c in enumerate(cols):
-        v = _c(c).cast("double")
+        v = _c(c).try_cast("double")
         v = F.when(~F.isnan(v), v)
         if rel_error > 0:
             aggs.append(F.percentile_approx(v, 0.5, max(1, int(round(1.0 / rel_error)))).alias(f"v{i}"))
@@ -91,7 +91,7 @@ def median_values(
     if rel_error > 0:
         row = df.agg(*aggs).first()
     else:
-        staged = df.select(*[F.when(~F.isnan(_c(c).cast("double")), _c(c).cast("double")).alias(f"v{i}_in") for i, c in enumerate(cols)])
+        staged = df.select(*[F.when(~F.isnan(_c(c).try_cast("double")), _c(c).try_cast("double")).alias(f"v{i}_in") for i, c in enumerate(cols)])
         row = staged.agg(*aggs).first()
     return {c: row[f"v{i}"] for i, c in enumerate(cols)}
 
@@ -118,7 +118,7 @@ def fill_values(df: DataFrame, values: Mapping[str, object], as_double: bool = F
     for c, value in values.items():
         if c not in df.columns:
             continue
-        v = _c(c).cast("double") if as_double else _c(c)
+        v = _c(c).try_cast("double") if as_double else _c(c)
         missing = v.isNull() | F.isnan(v) if (as_double or _is_fractional(df, c)) else v.isNull()
         fill = F.lit(value).cast("double") if as_double else F.lit(value).cast(df.schema[c].dataType)
         updates[c] = F.when(missing, fill).otherwise(v)
@@ -160,7 +160,7 @@ def replace_extremes(
     means = mean_values(df, cols)
     updates = {}
     for c in cols:
-        v = _c(c).cast("double")
+        v = _c(c).try_cast("double")
         bad = ~F.coalesce(is_finite(v), F.lit(False))
         if upper is not None:
             bad = bad | (v > F.lit(upper))
@@ -203,7 +203,7 @@ def statistics_exprs(
         aggs.append(F.count_if(missing_expr(df, c)).alias(f"miss{i}"))
     accuracy = max(1, int(round(1.0 / rel_error))) if rel_error > 0 else 1_000_000
     for i, c in enumerate(median_cols):
-        v = _c(c).cast("double")
+        v = _c(c).try_cast("double")
         aggs.append(F.percentile_approx(F.when(~F.isnan(v), v), 0.5, accuracy).alias(f"med{i}"))
     for i, c in enumerate(mean_cols):
         aggs.append(F.avg(_finite_or_null(c)).alias(f"mean{i}"))

@@ -107,18 +107,22 @@ def prepare_assets(
             v = F.when(v.isin(list(presets.CONDITION_CLASSES)), v)
         if c in stats["median"] or c in stats["mean"]:
             fill = stats["median"].get(c, stats["mean"].get(c))
-            d = v.cast("double")
+            d = v.try_cast("double")
             v = F.when(d.isNull() | F.isnan(d), F.lit(fill).cast("double")).otherwise(d)
         if c in stats["mode"]:
             v = F.coalesce(v, F.lit(stats["mode"][c]).cast("string"))
         exprs[c] = v
-    out = current.select(*[exprs[c].alias(c) for c in kept])
+    # A longitude too sparse to keep still tells where the structures that have one stand.
+    place = [location_type("Longitude").alias(presets.LOCATION_TYPE)] if "Longitude" in dropped else []
+    out = current.select(*[exprs[c].alias(c) for c in kept], *place)
     rounded = {
         c: F.round(F.col(c), presets.ROUND_SCALE)
         for c, t in out.dtypes
         if t == "double" and c not in presets.UNROUNDED_COLUMNS
     }
-    out = out.withColumns(rounded).withColumn(presets.LOCATION_TYPE, location_type("Longitude"))
+    out = out.withColumns(rounded)
+    if "Longitude" in out.columns:
+        out = out.withColumn(presets.LOCATION_TYPE, location_type("Longitude"))
     return PreparedAssets(out, dropped, stats)
 
 
@@ -166,6 +170,12 @@ def current_from_feed(spark, base_dir: str, columns: Sequence[str] | None = None
     return type_inventory(current_structures(keyed), value_types())
 
 
-def prepared_from_feed(spark, base_dir: str) -> PreparedAssets:
-    """The cleaned analysis table built from the feed under `base_dir`."""
-    return prepare_assets(current_from_feed(spark, base_dir))
+def prepared_from_feed(spark, base_dir: str, columns: Sequence[str] | None = None) -> PreparedAssets:
+    """The cleaned analysis table built from the feed under `base_dir`.
+
+    With `columns`, only these and the structure key are read, moved and cleaned; their
+    values are the same as in the full table.
+    """
+    if columns is not None:
+        columns = ["Longitude" if c == presets.LOCATION_TYPE else c for c in columns]
+    return prepare_assets(current_from_feed(spark, base_dir, columns))

@@ -25,8 +25,8 @@ CLASSES = list(presets.CONDITION_CLASSES)
 # Rows per partition of the training tables: iterative fits on small tables are
 # dominated by per-task overhead, large tables still spread over many tasks.
 TRAIN_ROWS_PER_PARTITION = 20_000
-# Depth of the forests: the trees otherwise grow until every leaf is pure.
-FOREST_DEPTH = 12
+# Depth of the forests: the deepest trees the engine grows, which leaves few leaves impure.
+FOREST_DEPTH = 30
 
 
 def training_partitions(n_rows: int, rows_per_partition: int = TRAIN_ROWS_PER_PARTITION) -> int:
@@ -36,7 +36,7 @@ def training_partitions(n_rows: int, rows_per_partition: int = TRAIN_ROWS_PER_PA
 def model_rows(spark: SparkSession, base_dir: str, upper: float | None = presets.EXTREME_LIMIT) -> DataFrame:
     """Key, the four features with missing, non-finite (and, with `upper`, over-limit) values
     replaced by the finite mean, the condition label and the seeded test flag; staged."""
-    a = assets(spark, base_dir).select(*KEY, *[F.col(c).cast("double").alias(c) for c in FEATURES], COND)
+    a = assets(spark, base_dir, [*FEATURES, COND]).select(*KEY, *[F.col(c).cast("double").alias(c) for c in FEATURES], COND)
     repaired = cleaning.replace_extremes(a, FEATURES, upper=upper)
     split = train_test_split(repaired, KEY, presets.TEST_FRACTION, presets.SEED)
     rows = stage(split, "model-rows")

@@ -6,6 +6,8 @@ answers one question with grouped aggregates that stay on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,25 +19,25 @@ LT = presets.LOCATION_TYPE
 COND = presets.CONDITION
 
 
-def assets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned analysis table: one row per current structure."""
-    return prepared_from_feed(spark, base_dir).table
+def assets(spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The cleaned analysis table, one row per current structure; with `columns`, only these and the key."""
+    return prepared_from_feed(spark, base_dir, columns).table
 
 
 def coastal_inland_condition_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and percentage of each condition within coastal and inland structures."""
-    out = summaries.group_share(assets(spark, base_dir), LT, COND)
+    out = summaries.group_share(assets(spark, base_dir, [LT, COND]), LT, COND)
     return out.select(LT, COND, "n", "Percentage")
 
 
 def condition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Structures per condition."""
-    return summaries.group_count(assets(spark, base_dir), [COND])
+    return summaries.group_count(assets(spark, base_dir, [COND]), [COND])
 
 
 def age_by_condition_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean age of the structures in each condition."""
-    return summaries.group_means(assets(spark, base_dir), [COND], {"avg_age": "Bridge_Age_yr"})
+    return summaries.group_means(assets(spark, base_dir, [COND, "Bridge_Age_yr"]), [COND], {"avg_age": "Bridge_Age_yr"})
 
 
 def climate_means_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,28 +49,28 @@ def climate_means_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
         "avg_days_below_0c": "Number_of_Days_with_Temperature_Below_0C",
         "avg_wind_speed": "Mean_Wind_Speed",
     }
-    return summaries.group_means(assets(spark, base_dir), [LT], measures, skip_nan=True)
+    return summaries.group_means(assets(spark, base_dir, [LT, *measures.values()]), [LT], measures, skip_nan=True)
 
 
 def location_condition_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Good, Fair and Poor percentages side by side for each location type."""
-    return summaries.share_pivot(assets(spark, base_dir), LT, COND, presets.CONDITION_CLASSES)
+    return summaries.share_pivot(assets(spark, base_dir, [LT, COND]), LT, COND, presets.CONDITION_CLASSES)
 
 
 def location_condition_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean ordinal condition (Poor 0, Fair 1, Good 2) per location type."""
-    return summaries.ordinal_score(assets(spark, base_dir), LT, COND, presets.CONDITION_ORDER)
+    return summaries.ordinal_score(assets(spark, base_dir, [LT, COND]), LT, COND, presets.CONDITION_ORDER)
 
 
 def material_condition_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Percentage of each condition within each main span material (NULL material dropped)."""
-    out = summaries.group_share(assets(spark, base_dir), "Main_Span_Material", COND)
+    out = summaries.group_share(assets(spark, base_dir, ["Main_Span_Material", COND]), "Main_Span_Material", COND)
     return out.select("Main_Span_Material", COND, "n", "Percentage")
 
 
 def material_frequency_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main span materials ranked by how many structures use them."""
-    return summaries.frequency_rank(assets(spark, base_dir), "Main_Span_Material")
+    return summaries.frequency_rank(assets(spark, base_dir, ["Main_Span_Material"]), "Main_Span_Material")
 
 
 # -- model features and labels ------------------------------------------------------
@@ -88,14 +90,14 @@ def drop_missing_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Structures whose four model features are all present (infinities kept)."""
     from spanlens.operators.cleaning import drop_missing_rows
 
-    return drop_missing_rows(feature_rows(assets(spark, base_dir)), FEATURES)
+    return drop_missing_rows(feature_rows(assets(spark, base_dir, [*FEATURES, COND, LT])), FEATURES)
 
 
 def replace_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model features with missing, non-finite and over-limit values set to the finite mean."""
     from spanlens.operators.cleaning import replace_extremes as replace
 
-    rows = feature_rows(assets(spark, base_dir)).select(*KEY, *FEATURES)
+    rows = feature_rows(assets(spark, base_dir, [*FEATURES, COND, LT])).select(*KEY, *FEATURES)
     return replace(rows, FEATURES, upper=presets.EXTREME_LIMIT)
 
 
@@ -103,14 +105,14 @@ def repair_non_finite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model features with missing and infinite values set to the finite mean; no upper limit."""
     from spanlens.operators.cleaning import repair_non_finite as repair
 
-    return repair(feature_rows(assets(spark, base_dir)).select(*KEY, *FEATURES), FEATURES)
+    return repair(feature_rows(assets(spark, base_dir, [*FEATURES, COND, LT])).select(*KEY, *FEATURES), FEATURES)
 
 
 def ordinal_condition_code(spark: SparkSession, base_dir: str) -> DataFrame:
     """Condition coded Poor 0, Fair 1, Good 2."""
     from spanlens.functions.labels import ordinal_code
 
-    a = assets(spark, base_dir)
+    a = assets(spark, base_dir, [COND])
     return a.select(*KEY, COND, ordinal_code(COND).alias("Condition_Code"))
 
 
@@ -118,14 +120,14 @@ def risk_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maintenance risk of every structure by the ordered rules."""
     from spanlens.functions.labels import risk_label as risk
 
-    return assets(spark, base_dir).select(*KEY, risk().alias("Risk_Label"))
+    return assets(spark, base_dir, FEATURES).select(*KEY, risk().alias("Risk_Label"))
 
 
 def first_row_per_risk_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """One example structure (the smallest key) for each risk label."""
     from spanlens.functions.labels import risk_label as risk
 
-    labelled = feature_rows(assets(spark, base_dir)).withColumn("Risk_Label", risk())
+    labelled = feature_rows(assets(spark, base_dir, [*FEATURES, COND, LT])).withColumn("Risk_Label", risk())
     return summaries.first_per_key(labelled, ["Risk_Label"], KEY, [*KEY, *FEATURES])
 
 
@@ -133,7 +135,7 @@ def risk_label_counts_by_location(spark: SparkSession, base_dir: str) -> DataFra
     """Structures per risk label within each location type."""
     from spanlens.functions.labels import risk_label as risk
 
-    labelled = assets(spark, base_dir).withColumn("Risk_Label", risk())
+    labelled = assets(spark, base_dir, [LT, *FEATURES]).withColumn("Risk_Label", risk())
     return summaries.group_count(labelled, [LT, "Risk_Label"])
 
 
@@ -154,21 +156,21 @@ def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlations among climate, traffic and age, with pairwise deletion."""
     from spanlens.operators.stats import correlation_matrix as corr
 
-    return corr(assets(spark, base_dir), CORRELATION_COLUMNS)
+    return corr(assets(spark, base_dir, CORRELATION_COLUMNS), CORRELATION_COLUMNS)
 
 
 def welch_age_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Do coastal (a) and inland (b) structures differ in mean age? Welch's t-test."""
     from spanlens.operators.stats import welch_t_test
 
-    return welch_t_test(assets(spark, base_dir), "Bridge_Age_yr", LT, "Coastal", "Inland")
+    return welch_t_test(assets(spark, base_dir, [LT, "Bridge_Age_yr"]), "Bridge_Age_yr", LT, "Coastal", "Inland")
 
 
 def age_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of age per location type."""
     from spanlens.operators.stats import box_stats
 
-    out = box_stats(assets(spark, base_dir), "Bridge_Age_yr", LT)
+    out = box_stats(assets(spark, base_dir, [LT, "Bridge_Age_yr"]), "Bridge_Age_yr", LT)
     return out.select(LT, "n", "q1", "median", "q3", "low", "high", "n_outliers")
 
 
@@ -176,14 +178,14 @@ def approx_age_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate age quartiles per location type from mergeable sketches."""
     from spanlens.operators.stats import approx_quartiles
 
-    return approx_quartiles(assets(spark, base_dir), "Bridge_Age_yr", LT)
+    return approx_quartiles(assets(spark, base_dir, [LT, "Bridge_Age_yr"]), "Bridge_Age_yr", LT)
 
 
 def complete_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Analysis rows whose four model features are all finite."""
     from spanlens.operators.features import finite_rows
 
-    return finite_rows(feature_rows(assets(spark, base_dir)), FEATURES)
+    return finite_rows(feature_rows(assets(spark, base_dir, [*FEATURES, COND, LT])), FEATURES)
 
 
 def describe_features_by_traffic_band(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,7 +220,7 @@ def state_condition_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from spanlens.sources.feed import read_jurisdictions
 
-    per_state = assets(spark, base_dir).groupBy("State_Code").agg(
+    per_state = assets(spark, base_dir, [COND, "Bridge_Age_yr", "Average_Daily_Traffic"]).groupBy("State_Code").agg(
         F.count(F.lit(1)).alias("n_structures"),
         (F.lit(100.0) * F.count_if(F.col(COND) == "Poor") / F.count(F.lit(1))).alias("pct_poor"),
         F.avg(F.col("Bridge_Age_yr").cast("double")).alias("avg_age"),
@@ -264,7 +266,7 @@ def region_climate_means(spark: SparkSession, base_dir: str) -> DataFrame:
         v = F.col(c).cast("double")
         fv = F.when(is_finite(v), v)
         aggs += [F.sum(fv).alias(f"s_{out}"), F.count(fv).alias(f"c_{out}")]
-    per_state = assets(spark, base_dir).groupBy("State_Code").agg(*aggs)
+    per_state = assets(spark, base_dir, list(measures.values())).groupBy("State_Code").agg(*aggs)
     lookup = read_jurisdictions(spark, base_dir).select(F.col("state_code").alias("State_Code"), "region")
     joined = per_state.join(lookup, "State_Code", "left")
     final = [F.sum("n").alias("n")]
@@ -280,7 +282,7 @@ def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alphabetical class codes learned by a StringIndexer, with the rows per class."""
     from spanlens.operators.models import fit_label_encoder
 
-    a = assets(spark, base_dir)
+    a = assets(spark, base_dir, [COND])
     encoder = fit_label_encoder(a, COND)
     counts = summaries.group_count(a.where(F.col(COND).isNotNull()), [COND])
     coded = encoder.transform(counts).withColumn("label_index", F.col("label_index").cast("int"))
@@ -291,7 +293,7 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeded 80/20 split of structures by key hash."""
     from spanlens.operators.sampling import train_test_split as split
 
-    return split(assets(spark, base_dir).select(*KEY), KEY, presets.TEST_FRACTION, presets.SEED)
+    return split(assets(spark, base_dir, []).select(*KEY), KEY, presets.TEST_FRACTION, presets.SEED)
 
 
 def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -299,7 +301,7 @@ def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     from spanlens.operators.sampling import stratified_folds as folds
     from spanlens.operators.sampling import train_test_split as split
 
-    rows = split(assets(spark, base_dir).select(*KEY, COND), KEY, presets.TEST_FRACTION, presets.SEED)
+    rows = split(assets(spark, base_dir, [COND]).select(*KEY, COND), KEY, presets.TEST_FRACTION, presets.SEED)
     train = rows.where(~F.col("is_test")).drop("is_test")
     return folds(train, KEY, COND, k=3, seed=presets.SEED).select(*KEY, COND, "fold")
 
@@ -309,7 +311,7 @@ def condition_shares_by_age_band(spark: SparkSession, base_dir: str, width: int
 
     Shows how condition falls with age, the driver the study's risk rules rely on.
     """
-    a = assets(spark, base_dir).where(F.col("Bridge_Age_yr").isNotNull())
+    a = assets(spark, base_dir, [COND, "Bridge_Age_yr"]).where(F.col("Bridge_Age_yr").isNotNull())
     banded = a.withColumn("age_band", (F.floor(F.col("Bridge_Age_yr") / F.lit(width)) * F.lit(width)).cast("int"))
     out = summaries.group_share(banded, "age_band", COND)
     return out.select("age_band", COND, "n", "Percentage")

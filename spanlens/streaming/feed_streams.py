@@ -39,11 +39,11 @@ LATE_AFTER_DAYS = 90
 def read_feed_stream(
     spark: SparkSession, feed_dir: str, file_glob: str = FEED_FILES, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The feed files under `feed_dir` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+    """The feed files, or folders of part files, under `feed_dir` as a stream, with the declared schema."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(feed_dir)
+    return reader.parquet(f"{feed_dir}/{file_glob}")
 
 
 def distinct_records(stream: DataFrame) -> DataFrame:
