@@ -31,7 +31,7 @@ SMOOTHING = 0.1
 #: Tokens of the stretches that Baum-Welch learns from, and stretches that advance together.
 STRETCH, TOGETHER = 128, 4096
 #: Texts of a block.
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 2048
 
 _BLOCK = (
     "block long, ids binary, known_ids binary, training binary, lengths binary, codes binary, words binary, "
@@ -226,8 +226,8 @@ def _summed(blocks: DataFrame, counts) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            for row in zip(*(batch.column(i).to_pylist() for i in range(batch.num_columns))):
-                part = counts(*map(unpack, row))
+            for i in range(batch.num_rows):
+                part = counts(*(unpack(column[i].as_py()) for column in batch.columns))
                 total = part if total is None else total + part
         if total is not None:
             places = np.arange(len(total), dtype=np.int32)
@@ -292,7 +292,8 @@ def score_texts(docs: DataFrame, training: str, text: str = "text", key: str = "
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 ids, known, lengths, codes, classes = (
                     unpack(row[c]) for c in ("ids", "known_ids", "lengths", "codes", "classes")
                 )

@@ -62,12 +62,18 @@ class Found(NamedTuple):
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers as byte planes, which compress well when values are small or close."""
-    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Whole numbers as byte planes, after one byte with the number of planes they need."""
+    top = int(values.max()) if len(values) and values.min() >= 0 else -1 if len(values) else 0
+    planes = 8 if top < 0 else max(1, -(-top.bit_length() // 8))
+    columns = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :planes]
+    return bytes([planes]) + np.ascontiguousarray(columns.T).tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<i8").ravel()
+    planes = np.frombuffer(data, dtype=np.uint8, offset=1).reshape(data[0], -1)
+    columns = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    columns[:, : data[0]] = planes.T
+    return columns.view("<i8").ravel()
 
 
 def pack_sorted(values: np.ndarray) -> bytes:
@@ -157,8 +163,8 @@ def shared_spans(
                         sizes = places.sizes[own]
                         first = body_ends[own] - sizes
                         body = places.bodies[ragged(first, sizes)].tobytes()
-                    owners = pack(places.owners[own]) if len(places.owners) else b""
-                    sizes = pack(places.sizes[own]) if len(places.sizes) else b""
+                    owners = pack(places.owners[own] if len(places.owners) else places.owners)
+                    sizes = pack(places.sizes[own] if len(places.sizes) else places.sizes)
                     rows.append(
                         (bucket, block, pack(places.keys[own]), pack_sorted(places.refs[own]), owners, sizes, body)
                     )
@@ -174,11 +180,11 @@ def shared_spans(
         if bucket[0] >= buckets:
             return pa.table([pa.array(c, t) for c, t in zip([block, *packed], answer_types)], names=answer_names)
         keys, refs, owners, sizes = (
-            np.concatenate([f(x) for x in column])
-            for f, column in zip((unpack, unpack_sorted, unpack, unpack), packed[:4])
+            [f(x) for x in column] for f, column in zip((unpack, unpack_sorted, unpack, unpack), packed[:4])
         )
+        source = np.repeat(np.arange(len(block)), [len(k) for k in keys])
+        keys, refs, owners, sizes = map(np.concatenate, (keys, refs, owners, sizes))
         bodies = np.frombuffer(b"".join(packed[4]), dtype=np.uint8)
-        source = np.repeat(np.arange(len(block)), [len(k) // 8 for k in packed[0]])
         row, shift, size = answer(Places(keys, refs, owners, sizes, bodies), source)
         found = []
         order = np.argsort(source[row], kind="stable")
