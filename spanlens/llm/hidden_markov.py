@@ -110,21 +110,20 @@ def with_corpus_counts(blocks: DataFrame) -> tuple[DataFrame, np.ndarray]:
         columns = [rows.column("block"), rows.column("places")]
         columns.append(pa.array([pack(x) for x in np.split(sums[group], cuts)], pa.binary()))
         # What holds for the whole bucket stands in one of its rows.
-        columns.append(pa.array([distinct.tolist(), *[None] * (rows.num_rows - 1)], pa.list_(pa.int64())))
+        columns.append(pa.array([pack(distinct), *[None] * (rows.num_rows - 1)], pa.binary()))
         return pa.table(columns, names=["block", "places", "sums", "distinct"])
 
     dealt = blocks.select("block", "words", "counts", "classes").mapInArrow(
         deal, "bucket int, block long, words binary, counts binary, classes binary, places binary"
     )
     counted = dealt.groupBy("bucket").applyInArrow(
-        add_up, "block long, places binary, sums binary, distinct array<long>"
+        add_up, "block long, places binary, sums binary, distinct binary"
     )
     counted = stage(counted, "word-counts")
     answers = counted.groupBy("block").agg(F.collect_list(F.struct("places", "sums")).alias("sums"))
-    by_class = counted.select(F.posexplode("distinct").alias("class", "n")).groupBy("class").agg(F.sum("n"))
-    distinct = [n for _, n in sorted(by_class.collect())] or [0] * CLASSES
+    distinct = _summed(counted.where("distinct IS NOT NULL").select("distinct"), lambda words: words.astype(float))
     joined = blocks.drop("counts", "words").join(answers, "block")
-    return joined, np.array(distinct)
+    return joined, distinct if len(distinct) else np.zeros(CLASSES)
 
 
 def _counts(sums: list[dict]) -> np.ndarray:
