@@ -81,10 +81,8 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "training", F.col("text").cast("binary")).mapInArrow(encode, _BLOCK)
 
 
-def with_corpus_counts(blocks: DataFrame) -> tuple[DataFrame, np.ndarray]:
+def with_corpus_counts(blocks: DataFrame, buckets: int) -> tuple[DataFrame, np.ndarray]:
     """Replace each block's `counts` by `sums` over the whole corpus; also count the words of each class."""
-    buckets = bucket_count(blocks)
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, *packed in zip(*(batch.column(i).to_pylist() for i in range(4))):
@@ -286,7 +284,7 @@ def score_texts(docs: DataFrame, training: str, text: str = "text", key: str = "
     )
     blocks = stage(encode_blocks(rows), "word-blocks")
     model, mass = fit_states(blocks)
-    counted, distinct = with_corpus_counts(blocks)
+    counted, distinct = with_corpus_counts(blocks, bucket_count(rows))
     total = int(mass.sum())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

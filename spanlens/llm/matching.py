@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 #: Text that a block holds, but for one longer document; bounds the memory of a task.
 BLOCK_BYTES = 8 << 20
 
-#: Buckets per shuffle partition; a bucket is what a task holds at a time.
-BUCKETS_PER_PARTITION = 8
+#: Text per bucket of keys; a bucket is what a task holds at a time.
+BUCKET_BYTES = 2 << 20
 
 _MESSAGE = "bucket int, block long, keys binary, refs binary, owners binary, sizes binary, bodies binary"
 _ANSWER = "block long, ids binary, digests binary, offsets binary, refs binary, sizes binary"
@@ -134,15 +134,15 @@ def shared_spans(
     docs: DataFrame,
     read: Callable[[Block], Found],
     answer: Callable[[Places, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]],
+    buckets: int,
 ) -> DataFrame:
     """Spans of documents, as (doc_id, digest, at, size), that `answer` finds for the places of `read`.
 
     `docs` has doc_id, digest (of the text), text as binary and perhaps an array of marks.
     `answer` gets all places of a bucket with the block each comes from, and returns rows of
     places, start shifts and sizes. Spans that touch are united; documents without any are
-    left out.
+    left out. `buckets` comes from `bucket_count`.
     """
-    buckets = bucket_count(docs)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The number of the task and of its batch: a task that runs again gives the same names.
@@ -155,21 +155,22 @@ def shared_spans(
             ends = np.cumsum(np.bincount(to.astype(np.int64), minlength=buckets))
             body_ends = np.cumsum(places.sizes)
             rows = []
-            for bucket in range(buckets):
+            for bucket in np.flatnonzero(np.diff(ends, prepend=0)).tolist():
                 own = order[ends[bucket - 1] if bucket else 0 : ends[bucket]]
-                if len(own):
-                    body = b""
-                    if len(places.bodies):
-                        sizes = places.sizes[own]
-                        first = body_ends[own] - sizes
-                        body = places.bodies[ragged(first, sizes)].tobytes()
-                    owners = pack(places.owners[own] if len(places.owners) else places.owners)
-                    sizes = pack(places.sizes[own] if len(places.sizes) else places.sizes)
-                    rows.append(
-                        (bucket, block, pack(places.keys[own]), pack_sorted(places.refs[own]), owners, sizes, body)
-                    )
+                body = b""
+                if len(places.bodies):
+                    sizes = places.sizes[own]
+                    first = body_ends[own] - sizes
+                    body = places.bodies[ragged(first, sizes)].tobytes()
+                owners = pack(places.owners[own] if len(places.owners) else places.owners)
+                sizes = pack(places.sizes[own] if len(places.sizes) else places.sizes)
+                rows.append(
+                    (bucket, block, pack(places.keys[own]), pack_sorted(places.refs[own]), owners, sizes, body)
+                )
             documents = (pack(texts.ids), pack(texts.digests), pack_sorted(found.offsets))
-            rows.append((buckets + block % buckets, block, *documents, pack(found.refs), pack(found.sizes)))
+            # Task and batch number together; the task's alone is a multiple of a power of two.
+            home = buckets + ((block >> 24) + block % (1 << 24)) % buckets
+            rows.append((home, block, *documents, pack(found.refs), pack(found.sizes)))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64(), *[pa.binary()] * 5])]
             yield pa.RecordBatch.from_arrays(columns, names=message)
             block += 1
@@ -223,9 +224,10 @@ def shared_spans(
     return answers.groupBy("block").applyInArrow(deliver, _SPANS)
 
 
-def bucket_count(rows: DataFrame) -> int:
-    """How many buckets keys are dealt to; follows the partitions that the session sets for its data."""
-    return BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(docs: DataFrame) -> int:
+    """How many buckets keys are dealt to: one per `BUCKET_BYTES` of text, and at least one per shuffle partition."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(-(-size // BUCKET_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

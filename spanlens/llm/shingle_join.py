@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlens.llm.components import connected_components
-from spanlens.llm.matching import Block, Found, Places, read_blocks, settled, shared_spans, with_digest
+from spanlens.llm.matching import Block, Found, Places, bucket_count, read_blocks, settled, shared_spans, with_digest
 from spanlens.llm.rolling import mixed, range_hashes, window_hashes
 from spanlens.llm.substring_dedup import flat_marks, word_bounds
 from spanlens.storage import stage
@@ -238,7 +238,7 @@ def similar_documents(
             columns = [pa.array(set_numbers(keys, offsets)), pa.array(np.diff(offsets)), *lists]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "shingles", "firsts"])
 
-    spans = stage(shared_spans(known, prefixes, elsewhere), "shared-shingles")
+    spans = stage(shared_spans(known, prefixes, elsewhere, bucket_count(known)), "shared-shingles")
     marks = flat_marks(F.arrays_zip("at", "size"))
     # One row per class goes on, if enough of its first shingles stand elsewhere too: a similar
     # set has at least this share of its size, so it looks for as many common ones.

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.llm.matching import Block, Found, Places, ragged, settled, shared_spans, with_digest
+from spanlens.llm.matching import Block, Found, Places, bucket_count, ragged, settled, shared_spans, with_digest
 from spanlens.llm.rolling import range_hashes, window_hashes
 from spanlens.storage import stage
 
@@ -84,11 +84,12 @@ def repeated_passages(docs: DataFrame, match_words: int = MATCH_WORDS) -> DataFr
         row, _ = settled(places.keys, places.owners, earlier=True)
         return row, np.zeros(len(row), dtype=np.int64), np.full(len(row), match_words)
 
+    buckets = bucket_count(docs)
     spaced = docs.withColumn("text", F.concat("text", F.lit(b" ")))
-    extended = stage(shared_spans(spaced, anchors, elsewhere), "shared-anchors")
+    extended = stage(shared_spans(spaced, anchors, elsewhere, buckets), "shared-anchors")
     marks = F.arrays_zip("at", "size").alias("marks")
     marked = spaced.join(extended.select("doc_id", "digest", marks), ["doc_id", "digest"])
-    return shared_spans(marked.select("doc_id", "digest", "text", flat_marks("marks")), windows, earlier)
+    return shared_spans(marked.select("doc_id", "digest", "text", flat_marks("marks")), windows, earlier, buckets)
 
 
 def flat_marks(marks: str | Column) -> Column:

@@ -19,7 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanlens.llm.matching import Block, Found, Places, owners_by_key, ragged, settled, shared_spans, with_digest
+from spanlens.llm.matching import (
+    Block,
+    Found,
+    Places,
+    bucket_count,
+    owners_by_key,
+    ragged,
+    settled,
+    shared_spans,
+    with_digest,
+)
 from spanlens.llm.rolling import STEP, BYTE_CODES, byte_window_hashes, range_hashes, window_hashes, window_minima
 from spanlens.llm.substring_dedup import flat_marks
 from spanlens.storage import stage
@@ -156,10 +166,11 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     def repeats(places: Places, source: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return maximal_repeats(places)
 
+    buckets = bucket_count(docs)
     marks = F.arrays_zip("at", "size").alias("marks")
-    named = stage(shared_spans(docs, names, elsewhere), "shared-names").select("doc_id", "digest", marks)
+    named = stage(shared_spans(docs, names, elsewhere, buckets), "shared-names").select("doc_id", "digest", marks)
     marked = docs.join(named, ["doc_id", "digest"]).select("doc_id", "digest", "text", flat_marks("marks"))
-    return shared_spans(marked, shared_cells, repeats)
+    return shared_spans(marked, shared_cells, repeats, buckets)
 
 
 def remove_repeated_bytes(docs: DataFrame, *carried: str, text: str = "text", key: str = "doc_id") -> DataFrame:
