@@ -224,6 +224,11 @@ def shared_spans(
     return answers.groupBy("block").applyInArrow(deliver, _SPANS)
 
 
+def with_spans(docs: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows with their spans. Copies of a row have equal spans, so one of these serves them all."""
+    return docs.join(spans.dropDuplicates(["doc_id", "digest"]), ["doc_id", "digest"], how)
+
+
 def bucket_count(docs: DataFrame) -> int:
     """How many buckets keys are dealt to: one per `BUCKET_BYTES` of text, and at least one per shuffle partition."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -15,7 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanlens.llm.matching import Block, Found, Places, bucket_count, ragged, settled, shared_spans, with_digest
+from spanlens.llm.matching import (
+    Block,
+    Found,
+    Places,
+    bucket_count,
+    ragged,
+    settled,
+    shared_spans,
+    with_digest,
+    with_spans,
+)
 from spanlens.llm.rolling import range_hashes, window_hashes
 from spanlens.storage import stage
 
@@ -88,7 +98,7 @@ def repeated_passages(docs: DataFrame, match_words: int = MATCH_WORDS) -> DataFr
     spaced = docs.withColumn("text", F.concat("text", F.lit(b" ")))
     extended = stage(shared_spans(spaced, anchors, elsewhere, buckets), "shared-anchors")
     marks = F.arrays_zip("at", "size").alias("marks")
-    marked = spaced.join(extended.select("doc_id", "digest", marks), ["doc_id", "digest"])
+    marked = with_spans(spaced, extended.select("doc_id", "digest", marks))
     return shared_spans(marked.select("doc_id", "digest", "text", flat_marks("marks")), windows, earlier, buckets)
 
 
@@ -124,5 +134,5 @@ def remove_repeated_words(
             columns.append(pa.array(kept, pa.binary()).cast(pa.string()))
             yield pa.RecordBatch.from_arrays(columns, names=[key, "n_words", "n_removed", "kept"])
 
-    joined = rows.join(spans, ["doc_id", "digest"], "left").select("doc_id", "text", "at", "size")
+    joined = with_spans(rows, spans, "left").select("doc_id", "text", "at", "size")
     return joined.mapInArrow(cut, f"`{key}` long, n_words long, n_removed long, kept string")

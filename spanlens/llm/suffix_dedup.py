@@ -29,6 +29,7 @@ from spanlens.llm.matching import (
     settled,
     shared_spans,
     with_digest,
+    with_spans,
 )
 from spanlens.llm.rolling import STEP, BYTE_CODES, byte_window_hashes, range_hashes, window_hashes, window_minima
 from spanlens.llm.substring_dedup import flat_marks
@@ -169,7 +170,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     buckets = bucket_count(docs)
     marks = F.arrays_zip("at", "size").alias("marks")
     named = stage(shared_spans(docs, names, elsewhere, buckets), "shared-names").select("doc_id", "digest", marks)
-    marked = docs.join(named, ["doc_id", "digest"]).select("doc_id", "digest", "text", flat_marks("marks"))
+    marked = with_spans(docs, named).select("doc_id", "digest", "text", flat_marks("marks"))
     return shared_spans(marked, shared_cells, repeats, buckets)
 
 
@@ -199,7 +200,7 @@ def remove_repeated_bytes(docs: DataFrame, *carried: str, text: str = "text", ke
             columns += [pa.array(kept, pa.binary()), *batch.columns[4:]]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    joined = rows.join(spans, ["doc_id", "digest"], "left").select("doc_id", "text", "at", "size", *carried)
+    joined = with_spans(rows, spans, "left").select("doc_id", "text", "at", "size", *carried)
     schema = StructType.fromDDL(f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary")
     schema = StructType([*schema.fields, *(docs.schema[c] for c in carried)])
     return joined.mapInArrow(cut, schema)

@@ -114,6 +114,17 @@ def test_repeated_bytes_equal_brute_force(docs, texts):
         assert tuple(found[i])[1:] == (len(own), sum(mark), runs, kept), i
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
+def test_repeated_rows_are_returned_one_for_one(spark, remove):
+    """Made-up rows: one passage in three documents, two of them loaded several times."""
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, passage), *[(2, passage)] * 3, *[(3, f"new {passage}")] * 2, (None, passage), (None, None)]
+    found = remove(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"] > 0) for r in found) == [
+        *[(0, False)] * 2, (1, False), *[(2, True)] * 3, *[(3, True)] * 2
+    ]
+
+
 @pytest.mark.parametrize("group_sets", [4000, 3])
 def test_similar_documents_equal_brute_force(docs, texts, group_sets, monkeypatch):
     monkeypatch.setattr(shingle_join, "GROUP_SETS", group_sets)
