@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 #: Text that a block holds, but for one longer document; bounds the memory of a task.
 BLOCK_BYTES = 8 << 20
@@ -229,6 +230,16 @@ def with_spans(docs: DataFrame, spans: DataFrame, how: str = "inner") -> DataFra
     return docs.join(spans.dropDuplicates(["doc_id", "digest"]), ["doc_id", "digest"], how)
 
 
+def with_known_spans(rows: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every row with the spans that `find` gives for the rows with an id; null for the others.
+
+    `find` joins texts by the same keys, so Spark shuffles them once for both joins.
+    """
+    known = rows.where(F.col("doc_id").isNotNull())
+    found = with_spans(known, find(known.select("doc_id", "digest", "text")), "left")
+    return found.unionByName(rows.where(F.col("doc_id").isNull()), allowMissingColumns=True)
+
+
 def bucket_count(docs: DataFrame) -> int:
     """How many buckets keys are dealt to: one per `BUCKET_BYTES` of text, and at least one per shuffle partition."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -244,5 +255,8 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def with_digest(docs: DataFrame, text: str, key: str, *carried: str) -> DataFrame:
     """doc_id, digest and text as binary; the two together tell rows with a repeated id apart."""
     binary = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    named = [F.col(key).cast("long").alias("doc_id"), F.xxhash64(binary).alias("digest"), binary.alias("text")]
+    doc_id = F.col(key).cast("long").alias("doc_id")
+    if key == "doc_id" and docs.schema[key].dataType == LongType():
+        doc_id = F.col(key)  # An alias would hide from Spark that two joins shuffle the same texts.
+    named = [doc_id, F.xxhash64(binary).alias("digest"), binary.alias("text")]
     return docs.select(*named, *carried)

@@ -24,6 +24,7 @@ from spanlens.llm.matching import (
     settled,
     shared_spans,
     with_digest,
+    with_known_spans,
     with_spans,
 )
 from spanlens.llm.rolling import range_hashes, window_hashes
@@ -98,8 +99,9 @@ def repeated_passages(docs: DataFrame, match_words: int = MATCH_WORDS) -> DataFr
     spaced = docs.withColumn("text", F.concat("text", F.lit(b" ")))
     extended = stage(shared_spans(spaced, anchors, elsewhere, buckets), "shared-anchors")
     marks = F.arrays_zip("at", "size").alias("marks")
-    marked = with_spans(spaced, extended.select("doc_id", "digest", marks))
-    return shared_spans(marked.select("doc_id", "digest", "text", flat_marks("marks")), windows, earlier, buckets)
+    marked = with_spans(docs, extended.select("doc_id", "digest", marks))
+    marked = marked.select("doc_id", "digest", F.concat("text", F.lit(b" ")).alias("text"), flat_marks("marks"))
+    return shared_spans(marked, windows, earlier, buckets)
 
 
 def flat_marks(marks: str | Column) -> Column:
@@ -118,7 +120,7 @@ def remove_repeated_words(
     with a null id keep all words and take none from others.
     """
     rows = with_digest(docs, text, key)
-    spans = stage(repeated_passages(rows.where(F.col("doc_id").isNotNull()), match_words), "repeated-passages")
+    marked = with_known_spans(rows, lambda known: repeated_passages(known, match_words))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,5 +136,4 @@ def remove_repeated_words(
             columns.append(pa.array(kept, pa.binary()).cast(pa.string()))
             yield pa.RecordBatch.from_arrays(columns, names=[key, "n_words", "n_removed", "kept"])
 
-    joined = with_spans(rows, spans, "left").select("doc_id", "text", "at", "size")
-    return joined.mapInArrow(cut, f"`{key}` long, n_words long, n_removed long, kept string")
+    return marked.select("doc_id", "text", "at", "size").mapInArrow(cut, f"`{key}` long, n_words long, n_removed long, kept string")

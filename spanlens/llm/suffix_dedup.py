@@ -29,6 +29,7 @@ from spanlens.llm.matching import (
     settled,
     shared_spans,
     with_digest,
+    with_known_spans,
     with_spans,
 )
 from spanlens.llm.rolling import STEP, BYTE_CODES, byte_window_hashes, range_hashes, window_hashes, window_minima
@@ -183,8 +184,7 @@ def remove_repeated_bytes(docs: DataFrame, *carried: str, text: str = "text", ke
     keep all their bytes and take none from others.
     """
     rows = with_digest(docs, text, key, *carried)
-    known = rows.select("doc_id", "digest", "text").where(F.col("doc_id").isNotNull())
-    spans = stage(repeated_strings(known), "repeated-strings")
+    marked = with_known_spans(rows, repeated_strings)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,7 +200,6 @@ def remove_repeated_bytes(docs: DataFrame, *carried: str, text: str = "text", ke
             columns += [pa.array(kept, pa.binary()), *batch.columns[4:]]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    joined = with_spans(rows, spans, "left").select("doc_id", "text", "at", "size", *carried)
     schema = StructType.fromDDL(f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary")
     schema = StructType([*schema.fields, *(docs.schema[c] for c in carried)])
-    return joined.mapInArrow(cut, schema)
+    return marked.select("doc_id", "text", "at", "size", *carried).mapInArrow(cut, schema)
