@@ -240,10 +240,10 @@ def with_known_spans(rows: DataFrame, find: Callable[[DataFrame], DataFrame]) ->
     return found.unionByName(rows.where(F.col("doc_id").isNull()), allowMissingColumns=True)
 
 
-def bucket_count(docs: DataFrame) -> int:
-    """How many buckets keys are dealt to: one per `BUCKET_BYTES` of text, and at least one per shuffle partition."""
+def bucket_count(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """How many buckets keys are dealt to: one per `bucket_bytes` of text, and at least one per shuffle partition."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(-(-size // BUCKET_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(-(-size // bucket_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -40,6 +40,8 @@ from spanlens.storage import stage
 MATCH_BYTES, NAME_BYTES = 50, 26
 #: Bytes beyond a match by which suffixes are sorted; longer repeats come as overlapping ones.
 TAIL_BYTES = 32
+#: Text per bucket of cells; sorting suffixes takes some hundred bytes of memory per byte.
+SORTED_BYTES = 512 << 10
 _NONE = np.empty(0, dtype=np.int64)
 
 
@@ -168,11 +170,10 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     def repeats(places: Places, source: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return maximal_repeats(places)
 
-    buckets = bucket_count(docs)
     marks = F.arrays_zip("at", "size").alias("marks")
-    named = stage(shared_spans(docs, names, elsewhere, buckets), "shared-names").select("doc_id", "digest", marks)
+    named = stage(shared_spans(docs, names, elsewhere, bucket_count(docs)), "shared-names").select("doc_id", "digest", marks)
     marked = with_spans(docs, named).select("doc_id", "digest", "text", flat_marks("marks"))
-    return shared_spans(marked, shared_cells, repeats, buckets)
+    return shared_spans(marked, shared_cells, repeats, bucket_count(docs, SORTED_BYTES))
 
 
 def remove_repeated_bytes(docs: DataFrame, *carried: str, text: str = "text", key: str = "doc_id") -> DataFrame:
