@@ -95,10 +95,12 @@ def stacking_bases(mlp_iter: int = 1000) -> dict:
     }
 
 
-def fit_condition_stack(train: DataFrame, mlp_iter: int = 1000, meta_iter: int = 100) -> StackedModel:
+def fit_condition_stack(
+    train: DataFrame, mlp_iter: int = 1000, meta_iter: int = 100, key: list[str] = KEY
+) -> StackedModel:
     return fit_stacking(
         train,
-        KEY,
+        key,
         FEATURES,
         COND,
         stacking_bases(mlp_iter),
@@ -174,7 +176,9 @@ def balanced_model_job(spark: SparkSession, base_dir: str):
     grown = scaler.transform(grown)
     n = grown.count()
     grown = grown.repartition(training_partitions(n), *KEY)
-    stack = fit_condition_stack(grown.select(*KEY, *FEATURES, COND), mlp_iter=2000, meta_iter=2000)
+    # Synthetic rows have their parent's key; with their number it is unique, so folds are repeatable.
+    key = [*KEY, "synthetic_no"]
+    stack = fit_condition_stack(grown.select(*key, *FEATURES, COND), mlp_iter=2000, meta_iter=2000, key=key)
     scored = stage(stack.predict_proba(scaler.transform(test), [*KEY, COND, *FEATURES]), "balanced-scores")
     return stack, scaler, _report(scored)
 

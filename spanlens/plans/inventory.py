@@ -26,6 +26,7 @@ from spanlens.sources.feed import (
     read_feed,
     read_fixes,
     rename_inventory,
+    type_inventory,
 )
 from spanlens.storage import new_scratch_dir
 
@@ -177,24 +178,30 @@ def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.table_shape(read_feed(spark, base_dir))
 
 
+def missing_values(spark: SparkSession, base_dir: str, *keep: str) -> DataFrame:
+    """The typed record table with only `keep` as values and marks for what else is missing."""
+    typed = type_inventory(rename_inventory(read_feed(spark, base_dir)))
+    return profiling.missing_marks(typed, "record_id", keep)
+
+
 def missing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing values per column of the typed record table."""
-    return profiling.missing_counts(typed_feed(spark, base_dir))
+    return profiling.missing_counts(missing_values(spark, base_dir))
 
 
 def missing_percent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of missing values per column of the typed record table."""
-    return profiling.missing_percent(typed_feed(spark, base_dir))
+    return profiling.missing_percent(missing_values(spark, base_dir))
 
 
 def incomplete_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns of the typed record table with at least one missing value."""
-    return profiling.incomplete_columns(typed_feed(spark, base_dir))
+    return profiling.incomplete_columns(missing_values(spark, base_dir))
 
 
 def missing_percent_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing values per submitting jurisdiction and column."""
-    return profiling.missing_percent_by_group(typed_feed(spark, base_dir), "State_Code")
+    return profiling.missing_percent_by_group(missing_values(spark, base_dir, "State_Code"), "State_Code")
 
 
 def distinct_condition_values(spark: SparkSession, base_dir: str) -> DataFrame:
