@@ -7,7 +7,6 @@ it stays lazy and scans the data once whatever the number of columns.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,27 +28,6 @@ def table_shape(df: DataFrame) -> DataFrame:
     return counted.select(_long(rows), "n_rows", F.lit(len(cols)).cast("int").alias("n_columns"))
 
 
-def missing_marks(df: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per `key`, with every column but those in `keep` reduced to true, or NULL if missing.
-
-    The marks travel as bits, so removing copies shuffles the key and a few numbers
-    instead of the values. Copies of a row must be equal.
-    """
-    marked = [c for c in df.columns if c not in keep]
-    words = [marked[i : i + 60] for i in range(0, len(marked), 60)]
-    bits = []
-    for i, names in enumerate(words):
-        flags = [F.when(missing_expr(df, c), F.lit(1 << j)).otherwise(F.lit(0)).cast("bigint") for j, c in enumerate(names)]
-        bits.append(reduce(Column.__add__, flags).alias(f"__w{i}"))
-    once = df.select(F.col(key).alias("__key"), *keep, *bits).dropDuplicates(["__key"])
-    present = {
-        c: F.when(F.col(f"__w{i}").bitwiseAND(F.lit(1 << j)) == 0, F.lit(True)).alias(c)
-        for i, names in enumerate(words)
-        for j, c in enumerate(names)
-    }
-    return once.select(*[present.get(c, F.col(c)) for c in df.columns])
-
-
 def missing_counts(
     df: DataFrame, columns: Sequence[str] | None = None, nan: bool = True
 ) -> DataFrame:
