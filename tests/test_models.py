@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spanlens.operators import metrics, models, tuning
 from spanlens.operators.ensemble import fit_stacking
 from spanlens.operators.sampling import stratified_folds
+from spanlens.plans import condition_models
 
 FEATURES = ["a", "b"]
 KEY = ["State_Code", "Structure_Number"]
@@ -92,3 +93,17 @@ def test_mlp_grid_shares_fits_of_settings_mllib_cannot_tell_apart():
     assert len({tuning.boosting_config(s) for s in tuning.expand_grid(
         {"n_estimators": [100], "learning_rate": [0.1], "max_depth": [3], "scale_pos_weight": [1, 2, 5],
          "subsample": [1.0], "colsample_bytree": [1.0]})}) == 1
+
+
+def test_balanced_training_rows_have_a_unique_fold_key(spark, sf, monkeypatch):
+    class Stopped(Exception):
+        pass
+
+    def check_key(train, key, *args, **kwargs):
+        assert "synthetic_no" in key
+        assert train.groupBy(*key).count().where("count > 1").isEmpty()
+        raise Stopped
+
+    monkeypatch.setattr(condition_models, "fit_stacking", check_key)
+    with pytest.raises(Stopped):
+        condition_models.balanced_model_job(spark, sf)
