@@ -81,18 +81,22 @@ def _passages(size: int) -> Column:
 
 def _hits_by_join(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """The same hits through a join, for benchmarks too large to send to the tasks."""
-    rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "decontamination")
+    # The rows travel as one column, so that none of their names can clash with those of the join.
+    own = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c.lower() != "hits"]).alias("own")
+    rows = stage(rows.select(F.monotonically_increasing_id().alias("at"), own), "decontamination")
+    texts = rows.select("at", F.col("own.words").alias("words"))
     sizes = [r["size"] for r in windows.select("size").distinct().collect()]
+    none = F.array().cast("array<struct<start:int,size:int,passage:string>>")
     found = None
     for size in sizes:
-        part = rows.select("row", F.posexplode(_passages(size)).alias("start", "passage"))
-        part = part.select("row", (F.col("start") + 1).alias("start"), F.lit(size).alias("size"), "passage")
+        part = texts.select("at", F.posexplode(_passages(size)).alias("start", "passage"))
+        part = part.select("at", (F.col("start") + 1).alias("start"), F.lit(size).alias("size"), "passage")
         found = part if found is None else found.unionByName(part)
     if found is None:
-        return rows.withColumn("hits", F.array().cast("array<struct<start:int,size:int,passage:string>>")).drop("row")
-    hits = found.join(windows.select("passage", "size"), ["passage", "size"], "left_semi").groupBy("row")
+        return rows.select("own.*", none.alias("hits"))
+    hits = found.join(windows.select("passage", "size"), ["passage", "size"], "left_semi").groupBy("at")
     hits = hits.agg(F.collect_list(F.struct("start", "size", "passage")).alias("found"))
-    return rows.join(hits, "row", "left").withColumn("hits", F.coalesce("found", F.array())).drop("row", "found")
+    return rows.join(hits, "at", "left").select("own.*", F.coalesce("found", none).alias("hits"))
 
 
 def _worked_out(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from spanlens.llm import shingle_join
 from spanlens.llm.components import connected_components
 from spanlens.llm.decontamination import benchmark_windows, find_passages, without_passages
@@ -171,6 +173,20 @@ def test_benchmark_passages(spark, set_windows):
     assert kept == {2: f"{filler} {filler}", 3: rows[2][1], 4: None, None: filler}
 
 
+@pytest.mark.parametrize("set_windows", [100_000, 0])
+def test_pipeline_cuts_passages_of_any_benchmark(spark, tmp_path, monkeypatch, set_windows):
+    """Made-up rows, with columns named like those that the search for passages adds."""
+    monkeypatch.setattr(corpus_pipeline, "find_passages", partial(find_passages, set_windows=set_windows))
+    items = spark.createDataFrame([(1, "short item")], "item_id long, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    filler = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, f"{filler} short item", 5, "a", "b"), (2, "short item", 6, "a", "b"), (3, None, 7, "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int, found string, hits string")
+    kept = corpus_pipeline.cut_benchmark_passages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, f"{filler} ", 5, "a", "b"), rows[2]]
+
+
 def test_language_and_quality_on_held_out_rows(spark):
     rng = random.Random(5)
     parts = {"xx": ["tha", "ing", "er", "on"], "yy": ["que", "ción", "ll", "os"]}
