@@ -7,6 +7,10 @@ The others meet by name in a shuffle, where each bucket builds a suffix array of
 with common-prefix lengths. A scan with a stack walks the tree of common-prefix intervals;
 an interval whose suffixes follow different bytes is a maximal repeat, and every occurrence
 of it is known, not just neighbouring ones.
+
+A frequent phrase can name a cell in every text, each with other surroundings. The strings of
+such cells don't meet by name but each by its own hash, which spreads them over all buckets,
+and a string is repeated where its smallest owner is another document.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from spanlens.llm.matching import (
     bucket_count,
     owners_by_key,
     ragged,
+    read_blocks,
     settled,
     shared_spans,
     with_digest,
@@ -42,6 +47,8 @@ MATCH_BYTES, NAME_BYTES = 50, 26
 TAIL_BYTES = 32
 #: Text per bucket of cells; sorting suffixes takes some hundred bytes of memory per byte.
 SORTED_BYTES = 512 << 10
+#: Cells from which a name is frequent, as estimated from one piece of text in so many.
+FREQUENT_CELLS, PIECES_ONE_IN, PIECE_BYTES = 4096, 16, 1024
 _NONE = np.empty(0, dtype=np.int64)
 
 
@@ -141,8 +148,36 @@ def maximal_repeats(places: Places) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return place[member], (at - first[place])[member], length
 
 
+def frequent_names(docs: DataFrame) -> np.ndarray:
+    """Names of about `FREQUENT_CELLS` cells or more, in order; at most one per so many cells of text.
+
+    The estimate only decides how strings meet, not which ones are found.
+    """
+    every = f"sequence(0L, octet_length(text) div {PIECE_BYTES})"
+    chosen = f"filter({every}, i -> xxhash64(doc_id, digest, i) % {PIECES_ONE_IN} = 0)"
+    piece = f"transform({chosen}, i -> substring(text, cast(i * {PIECE_BYTES} + 1 AS int), {PIECE_BYTES}))"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in read_blocks(batches):
+            names, counts = np.unique(cells(block.data, block.offsets)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(counts)], names=["name", "n"])
+
+    pieces = docs.select("doc_id", "digest", F.explode(F.expr(piece)).alias("text"))
+    counted = pieces.mapInArrow(count, "name long, n long")
+    counted = counted.groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT_CELLS // PIECES_ONE_IN)
+    return np.sort(counted.select("name").toArrow().column("name").to_numpy())
+
+
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values are in an ordered array."""
+    if not len(ordered):
+        return np.zeros(len(values), dtype=bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """Byte spans of `with_digest` rows that also stand in a document with a smaller id."""
+    frequent = frequent_names(docs)
 
     def names(block: Block) -> Found:
         start, name, _, doc = cells(block.data, block.offsets)
@@ -161,14 +196,32 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         spans = np.concatenate(spans)
         chosen = np.isin(start, ragged(spans[:, 0] + block.offsets[owner], spans[:, 1]))
         start, name, size, doc = start[chosen], name[chosen], size[chosen] + MATCH_BYTES - 1, doc[chosen]
+        single = _among(name, frequent)
+        string, string_doc = ragged(start[single], size[single] - MATCH_BYTES + 1), doc[single]
+        string_doc = np.repeat(string_doc, size[single] - MATCH_BYTES + 1)
+        start, name, size, doc = start[~single], name[~single], size[~single], doc[~single]
         content = range_hashes(block.data, start, start + size)
         shared, ask = settled(content, block.ids[doc], earlier=True)
         bodies = block.data[ragged(start[ask], size[ask])]
-        places = Places(name[ask], start[ask], block.ids[doc][ask], size[ask], bodies)
-        return Found(block.offsets, places, start[shared], size[shared])
+        text = range_hashes(block.data, string, string + MATCH_BYTES).view(np.int64)
+        again, ask_string = settled(text, block.ids[string_doc], earlier=True)
+        # Strings that meet by their own hash have no body and size 0.
+        keys = np.concatenate([name[ask], text[ask_string]])
+        refs = np.concatenate([start[ask], string[ask_string]])
+        owners = block.ids[np.concatenate([doc[ask], string_doc[ask_string]])]
+        sizes = np.concatenate([size[ask], np.zeros(len(ask_string), dtype=np.int64)])
+        order = np.argsort(refs, kind="stable")
+        places = Places(keys[order], refs[order], owners[order], sizes[order], bodies)
+        refs = np.concatenate([start[shared], string[again]])
+        return Found(block.offsets, places, refs, np.append(size[shared], np.full(len(again), MATCH_BYTES)))
 
     def repeats(places: Places, source: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return maximal_repeats(places)
+        cell, string = np.flatnonzero(places.sizes), np.flatnonzero(places.sizes == 0)
+        place, shift, length = maximal_repeats(Places(*(x[cell] for x in places[:4]), places.bodies))
+        again, _ = settled(places.keys[string], places.owners[string], earlier=True)
+        place = np.concatenate([cell[place], string[again]])
+        shift = np.append(shift, np.zeros(len(again), dtype=np.int64))
+        return place, shift, np.append(length, np.full(len(again), MATCH_BYTES))
 
     marks = F.arrays_zip("at", "size").alias("marks")
     named = stage(shared_spans(docs, names, elsewhere, bucket_count(docs)), "shared-names").select("doc_id", "digest", marks)

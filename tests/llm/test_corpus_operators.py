@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
-from spanlens.llm import shingle_join
+from spanlens.llm import shingle_join, suffix_dedup
 from spanlens.llm.components import connected_components
 from spanlens.llm.decontamination import benchmark_windows, find_passages, without_passages
 from spanlens.llm.hidden_markov import score_texts
@@ -116,6 +116,28 @@ def test_repeated_bytes_equal_brute_force(docs, texts):
         assert tuple(found[i])[1:] == (len(own), sum(mark), runs, kept), i
 
 
+def test_cells_of_a_frequent_phrase_do_not_meet_in_one_task(spark, monkeypatch):
+    """Made-up rows: a phrase in every document, mostly with other text around it."""
+    rng = random.Random(4)
+    phrase = " see page 7203 of the harbour report "
+    around = ["".join(rng.choices("abcdefghij", k=80)) for _ in range(6000)]
+    texts = [a[:40] + phrase + a[40:] for a in around]
+    texts[3000:3100] = [f"{i} {texts[i - 3000][20:-20]}" for i in range(3000, 3100)]
+    sort_suffixes = suffix_dedup.maximal_repeats
+
+    def bounded(places):
+        assert len(places.bodies) < 100_000
+        return sort_suffixes(places)
+
+    monkeypatch.setattr(suffix_dedup, "maximal_repeats", bounded)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in remove_repeated_bytes(rows).collect()}
+    units, marks = removed_units(texts, str.encode, 50)
+    assert sum(map(any, marks)) >= 100
+    for i, (own, mark) in enumerate(zip(units, marks)):
+        assert found[i] == (sum(mark), bytes(b for b, gone in zip(own, mark) if not gone)), i
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
 def test_repeated_rows_are_returned_one_for_one(spark, remove):
     """Made-up rows: one passage in three documents, two of them loaded several times."""
