@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spanlens.llm.carried import packed, restored
 from spanlens.llm.decontamination import benchmark_windows, find_passages, without_passages
 from spanlens.llm.language_id import UNDETERMINED, fit_languages, identify_languages
+from spanlens.llm.matching import with_digest
 from spanlens.llm.piece_codec import encode_pieces
 from spanlens.llm.queries import piece_model, read
 from spanlens.llm.shingle_join import similar_documents
@@ -28,15 +29,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group with four fifths of their five-word shingles in common."""
-    groups = stage(similar_documents(docs), "similar-documents")
-    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    kept = kept.select(docs.columns)
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").union(once).select(docs.columns)
+    """Keep the first document of every group with four fifths of their five-word shingles in common.
+
+    Different texts with one id are different documents; equal ones are copies.
+    """
+    groups = stage(similar_documents(docs), "similar-documents").where("doc_id IS NOT NULL")
+    text = ["doc_id", "digest"]
+    later = groups.where("doc_id != component_id OR digest != component_digest").select(text).distinct()
+    rows = with_digest(docs.select("doc_id", "text", packed(docs)), "text", "doc_id", "row").drop("text")
+    kept = rows.join(later, text, "left_anti")
+    repeated = groups.groupBy(text).count().where("count > 1").select(text)
+    if not repeated.isEmpty():
+        once = kept.join(repeated, text, "left_semi").dropDuplicates(text)
+        kept = kept.join(repeated, text, "left_anti").unionByName(once)
+    return restored(kept, docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     groups = similar_documents(read(spark, sf_dir, "documents"), shingle_words=3, percent=90)
-    return groups.drop("digest")
+    return groups.drop("digest", "component_digest")
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

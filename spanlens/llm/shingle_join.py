@@ -190,7 +190,8 @@ def similar_documents(
     """Groups of documents whose shingle sets have a Jaccard similarity of `percent` or more.
 
     Columns: `key` (as a long), `digest` (of the text), `n_shingles`, `component_id` (smallest
-    id that links lead to, the row's own included). Words are runs of characters other than
+    id that links lead to, the row's own included), `component_digest` (of the text with that
+    id, the smallest if it has several). Words are runs of characters other than
     ASCII white space, in lower case (A-Z). A text with fewer words than a shingle is one
     shingle; a null text or one without words has none and no links. Rows with a null id are
     returned without a component. Rows may repeat an id.
@@ -217,7 +218,8 @@ def similar_documents(
         doc = np.repeat(np.arange(len(sizes)), sizes)
         reach = _first_common(sizes, percent) - 1 + _least_common(sizes)
         at = np.flatnonzero(np.arange(len(keys)) - offsets[doc] < reach[doc])
-        shared, ask = settled(keys[at], block.ids[doc[at]], earlier=False)
+        # Told apart by row, not by id: different texts with one id can be similar too.
+        shared, ask = settled(keys[at], doc[at], earlier=False)
         places = Places(keys[at[ask]], at[ask], _NONE, _NONE, _NONE)
         return Found(offsets, places, at[shared], np.ones(len(shared), dtype=np.int64))
 
@@ -251,14 +253,15 @@ def similar_documents(
     components = connected_components(_linked_in_groups(stage(sets, "shingle-sets"), percent))
     group = F.coalesce("component_id", "set_id").alias("group")
     grouped = classes.join(components.withColumnRenamed("id", "set_id"), "set_id", "left")
-    grouped = grouped.select("set_id", "head.doc_id", group)
-    least = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    grouped = grouped.select("set_id", "head", group)
+    least = grouped.groupBy("group").agg(F.min("head").alias("first"))
     found = sketches.join(grouped.select("set_id", "group").join(least, "group"), "set_id", "left")
     known_id = F.when(F.col("doc_id") != _NO_ID, F.col("doc_id"))
     # Without shingles a document is alone.
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    component = F.when(F.col("doc_id") != _NO_ID, own).alias("component_id")
-    return found.select(known_id.alias(key), "digest", "n_shingles", component)
+    own = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.struct("doc_id", "digest"))
+    first = F.when(F.col("doc_id") != _NO_ID, own)
+    component = (first["doc_id"].alias("component_id"), first["digest"].alias("component_digest"))
+    return found.select(known_id.alias(key), "digest", "n_shingles", *component)
 
 
 def _linked_in_groups(sets: DataFrame, percent: int) -> DataFrame:

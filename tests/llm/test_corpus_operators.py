@@ -168,6 +168,17 @@ def test_similar_documents_equal_brute_force(docs, texts, group_sets, monkeypatc
         assert (found[i]["n_shingles"], found[i]["component_id"]) == (len(own), group[i]), i
 
 
+def test_only_equal_or_similar_texts_go(spark):
+    """Made-up rows: different texts under one id, one of them similar to an earlier document."""
+    first, near, other, last = (" ".join(f"{x}{i}" for i in range(90)) for x in ("a", "a", "b", "c"))
+    near += " end"
+    rows = [(1, first), (2, near), (2, other), (2, other), (3, last), (3, f"{last} end"), (None, first), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert len(kept) == 5 and kept.count((None, first)) == 2
+    assert {(1, first), (2, other)} < set(kept) and len({(3, last), (3, f"{last} end")} & set(kept)) == 1
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(70, 60), (5, 5)], "a long, b long")
     found = {r["id"]: r["component_id"] for r in connected_components(links).collect()}
