@@ -157,7 +157,7 @@ def fit_languages(
     """Train a network on at most about `rows_per_language` texts of each language.
 
     Each chosen text gives three windows, spread over its length. Rows without text or
-    language are not used.
+    language are not used; without any others, the network knows no language.
     """
     usable = labelled.select(key, text, label).where(F.length(text) > 0)
     chosen = sample_per_label(usable, label, key, rows_per_language)
@@ -166,7 +166,7 @@ def fit_languages(
     rows = chosen.select(F.col(label).alias("label"), F.array(*parts).alias("parts")).collect()
     languages = sorted({r["label"] for r in rows})
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        return ByteNetwork([])
     pieces = sorted((p, r["label"]) for r in rows for p in r["parts"])
     windows = np.array(
         [np.frombuffer(t[:WINDOW].ljust(WINDOW), dtype=np.uint8) for t in _fold_case([p for p, _ in pieces])]
@@ -178,7 +178,8 @@ def fit_languages(
 def identify_languages(docs: DataFrame, network: ByteNetwork, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Language of every row: columns `key`, `lang_pred`, `score` (its mean probability).
 
-    A text that is null or has no letter is `und` with score 0. Rows are returned one for
+    A text that is null or has no letter is `und` with score 0, and so is every text if the
+    network knows no language. Rows are returned one for
     one; null or repeated keys stay as they are.
     """
     model = pickle.dumps(network)
@@ -193,7 +194,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork, text: str = "text"
                 known = [i for i, t in enumerate(texts) if t is not None]
                 best = np.full(len(texts), len(names) - 1)
                 score = np.zeros(len(texts))
-                if known:
+                if known and net.languages:
                     chances = net.score(_fold_case([texts[i] for i in known]))
                     best[known], score[known] = chances.argmax(axis=1), np.minimum(chances.max(axis=1), 1.0)
                 columns = [rows.column(0), pa.array(names[best], pa.string()), pa.array(score)]

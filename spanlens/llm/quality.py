@@ -72,6 +72,7 @@ class BoostedTrees:
 
     def __init__(self, trees: int = 80, depth: int = 4, bins: int = 64, rate: float = 0.15, least: int = 20):
         self.trees, self.depth, self.bins, self.rate, self.least = trees, depth, bins, rate, least
+        self.start = 0.0
 
     def fit(self, rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
         """Grow the trees on logistic-loss gradients summed per bin."""
@@ -143,7 +144,7 @@ def fit_quality(
     """Fit trees on at most about `fit_rows` labelled texts, with labels as frequent as they are.
 
     Only the statistics of the chosen rows reach the driver. Rows with a null label are not
-    used; a null text counts as empty.
+    used; a null text counts as empty. Without any labels, every text scores one half.
     """
     usable = labelled.select(key, text, label).where(F.col(label).isNotNull()).withColumn("group", F.lit("all"))
     chosen = sample_per_label(usable, "group", key, fit_rows)
@@ -157,7 +158,7 @@ def fit_quality(
     source = chosen.select(F.col(label).cast("double").alias("label"), F.coalesce(text, F.lit("")).alias("text"))
     found = source.mapInArrow(run, "label double, row array<double>").collect()
     if not found:
-        raise ValueError("no labelled text to learn quality from")
+        return BoostedTrees(trees=0)
     found.sort()
     return BoostedTrees().fit(np.array([r["row"] for r in found]), np.array([r["label"] for r in found]))
 

@@ -264,6 +264,23 @@ def test_nearest_vectors_equal_brute_force_on_small_tables(spark):
         assert [r["vec_id"] for r in found if r["query_id"] == query] == near
 
 
+def test_nothing_to_learn_from(docs, texts):
+    """No rows give no rows; rows without labels are undetermined or score one half."""
+    none = F.lit(None)
+    rows = docs.select("doc_id", "text", none.cast("string").alias("lang"), none.cast("int").alias("quality"))
+    for some, count in ((rows, len(texts) + 2), (rows.where("false"), 0)):
+        languages = identify_languages(some, fit_languages(some)).collect()
+        assert [tuple(r)[1:] for r in languages] == [(UNDETERMINED, 0.0)] * count
+        assert [r["score"] for r in score_quality(some, fit_quality(some)).collect()] == [0.5] * count
+
+
+def test_pipeline_of_an_empty_table(spark, tmp_path):
+    none = spark.createDataFrame([], "doc_id long, text string, lang string")
+    none.write.parquet(str(tmp_path / "documents.parquet"))
+    none.withColumnRenamed("doc_id", "item_id").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
 def test_empty_table(docs, model_path):
     none = docs.where("false")
     assert remove_repeated_words(none).isEmpty()
