@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlens.llm.decontamination import benchmark_windows, find_passages, items_found
+from spanlens.llm.exact_copies import find_copies
+from spanlens.llm.hard_negatives import hard_negatives
 from spanlens.llm.hidden_markov import score_texts
 from spanlens.llm.labelled_sample import fold_of
 from spanlens.llm.language_id import fit_languages, identify_languages
 from spanlens.llm.nearest_vectors import nearest
+from spanlens.llm.phrases import collocations, frequent_phrases
 from spanlens.llm.piece_codec import encode_pieces
 from spanlens.llm.quality import fit_quality, score_quality
 from spanlens.llm.shingle_join import similar_documents
@@ -136,3 +139,24 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest other embeddings of every embedding whose id is divisible by 20."""
     vectors = read(spark, sf_dir, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def label_confusions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives of every embedding whose id is divisible by 100.
+
+    One label in seven is moved on by one, so that look-alikes carry other labels.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, sf_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents with equal texts but for the case of A-Z; the one with the largest id stays."""
+    return find_copies(read(spark, sf_dir, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 most tightly bound phrases of each language among those that occur 100 times."""
+    phrases = frequent_phrases(read(spark, sf_dir, "documents"), least=100)
+    return collocations(stage(phrases, "frequent-phrases"), best=2000)
