@@ -9,7 +9,7 @@ let through too many phrases but never loses one, so counts stay right at any vo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from spanlens.llm.rolling import mixed, range_hashes
 
-#: Text of a shard, but for one longer document; bounds the memory of a task.
-SHARD_BYTES = 24 << 20
+#: Text of a shard, of which a task holds word hashes only, and text that is read at a time.
+SHARD_BYTES, READ_BYTES = 32 << 20, 4 << 20
+#: Rows that a task returns at a time.
+ROWS = 1 << 16
 #: Bits of the bitmap of locally frequent phrases, and of each of its parts (Spark's bitmap functions).
-BITS, PART_BITS = 1 << 26, 1 << 15
+BITS, PART_BITS = 1 << 25, 1 << 15
 #: Text volumes are kept for so many classes of languages.
 CLASSES = 1 << 10
 
@@ -30,61 +32,79 @@ _SPACE, _WORD, _BREAK = 0, 1, 2
 _KIND = np.full(256, _WORD, dtype=np.uint8)
 _KIND[[9, 32]] = _SPACE
 _KIND[[*b".,;:!?", 10, 11, 12, 13]] = _BREAK
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+_KINDS = _KIND.tobytes()
+_LOWER = bytes(range(256)).lower()
 
 
-class Shard(NamedTuple):
-    """Lower-cased text of some documents, and its words."""
+class Words(NamedTuple):
+    """Words of some documents: hashes of word and language, and whether the next word may follow in a phrase."""
 
-    data: np.ndarray
+    hashes: np.ndarray
+    joined: np.ndarray
+    #: Class of each word's language, and text volume by class.
+    classes: np.ndarray
+    volume: np.ndarray
+
+
+class Reading(NamedTuple):
+    """Some documents, lower-cased: words, where these stand, their documents, and the languages of those."""
+
+    words: Words
+    text: bytes
     starts: np.ndarray
     ends: np.ndarray
-    #: Hash of each word and its language; phrases never cross from one piece into the next.
-    hashes: np.ndarray
-    piece: np.ndarray
     doc: np.ndarray
     groups: pa.Array
-    #: Class of each document's language, and text volume by class.
-    classes: np.ndarray
-    volume: np.ndarray
 
 
-def _shard(batches: list[pa.RecordBatch]) -> Shard:
-    rows = pa.Table.from_batches(batches).combine_chunks()
-    text = rows["line"].chunk(0).cast(pa.large_binary())
+def _read(batch: pa.RecordBatch) -> Reading:
+    text = batch.column("line").cast(pa.large_binary())
     offsets = np.frombuffer(text.buffers()[1], dtype=np.int64)[text.offset :][: len(text) + 1]
-    data = _LOWER[np.frombuffer(text.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]]
+    lowered = text.buffers()[2][int(offsets[0]) : int(offsets[-1])].to_pybytes().translate(_LOWER)
+    data, kind = (np.frombuffer(x, dtype=np.uint8) for x in (lowered, lowered.translate(_KINDS)))
     offsets = offsets - offsets[0]
-    kind = _KIND[data]
     turns = np.diff((kind == _WORD).astype(np.int8), prepend=0, append=0)
     starts, ends = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
     doc = np.searchsorted(offsets, starts, side="right") - 1
-    tags = rows["tag"].to_numpy()
-    hashes = mixed(range_hashes(data, starts, ends) ^ tags.view(np.uint64)[doc]) if len(starts) else starts.view(np.uint64)
-    classes = (tags & (CLASSES - 1)).astype(np.int64)
+    tags = batch.column("tag").to_numpy()
+    hashes = mixed(range_hashes(data, starts, ends) ^ tags.view(np.uint64)[doc])
+    classes = (tags & (CLASSES - 1)).astype(np.int16)
     volume = np.bincount(classes, weights=np.diff(offsets), minlength=CLASSES)
     piece = np.searchsorted(np.flatnonzero(kind == _BREAK), starts)
-    return Shard(data, starts, ends, hashes, piece, doc, rows["grouped"].chunk(0), classes, volume)
+    words = Words(hashes, np.diff(piece, append=-1) == 0, classes[doc], volume)
+    return Reading(words, lowered, starts, ends, doc, batch.column("grouped"))
 
 
-def _shards(batches: Iterator[pa.RecordBatch], volume: int) -> Iterator[Shard]:
-    held, size = [], 0
+def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[Reading]:
     for batch in batches:
-        step = max(1, int(batch.num_rows * volume / 2 / max(1, batch.nbytes)))
+        step = max(1, batch.num_rows * READ_BYTES // max(1, batch.nbytes))
         for at in range(0, batch.num_rows, step):
-            held.append(batch.slice(at, step))
-            size += held[-1].nbytes
-            if size >= volume:
-                yield _shard(held)
-                held, size = [], 0
+            yield _read(batch.slice(at, step))
+
+
+def _shards(batches: Iterator[pa.RecordBatch], volume: int) -> Iterator[Words]:
+    """Words of so much text at a time; no phrase reaches over the end of a document."""
+    held, size = [], 0
+    for reading in _readings(batches):
+        held.append(reading.words)
+        size += len(reading.text)
+        if size >= volume:
+            yield _joined(held)
+            held, size = [], 0
     if held:
-        yield _shard(held)
+        yield _joined(held)
+
+
+def _joined(parts: list[Words]) -> Words:
+    *words, volumes = zip(*parts)
+    return Words(*(np.concatenate(x) for x in words), sum(volumes))
 
 
 def _longer(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Hashes of phrases with one more word."""
-    return mixed(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[len(words) - len(hashes) + 1 :])
+    longer = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)
+    longer += words[len(words) - len(longer) :]
+    return longer
 
 
 def _places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,28 +113,43 @@ def _places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes & mask).astype(np.int64), ((hashes >> np.uint64(32)) & mask).astype(np.int64)
 
 
-def _frequent(shard: Shard, needed: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-    """Hashes of all phrases that reach the support needed for their language in this shard."""
-    hashes, alive = shard.hashes, np.ones(len(shard.hashes), dtype=bool)
+def _phrases(
+    words: Words, longest: int, chosen: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Chosen phrases by number of words: that number, their hashes and first words.
+
+    `chosen` gets hashes and first words. A phrase is looked at only if both phrases of one
+    word less were chosen.
+    """
+    hashes, alive = words.hashes, np.ones(len(words.hashes), dtype=bool)
     for size in range(1, longest + 1):
         if size > 1:
-            hashes = _longer(hashes, shard.hashes)
-            # Both phrases of one word less are as frequent, or more so.
-            alive = alive[:-1] & alive[1:] & (shard.piece[size - 1 :] == shard.piece[: len(hashes)])
+            hashes = _longer(hashes, words.hashes)
+            alive = alive[:-1] & alive[1:]
+        if size == 2:
+            alive &= words.joined[:-1]
         at = np.flatnonzero(alive)
         if not len(at):
             return
-        need = needed[shard.classes[shard.doc[at]]]
-        slots = (hashes[at] >> np.uint64(40)).astype(np.int64)
-        fits = np.bincount(slots, minlength=1)[slots] >= need
-        at, need = at[fits], need[fits]
-        keys, first, inverse, counts = np.unique(
-            hashes[at], return_index=True, return_inverse=True, return_counts=True
-        )
-        often = counts >= need[first]
-        alive[:] = False
-        alive[at] = often[inverse]
-        yield keys[often]
+        keys = hashes[at]
+        fits = chosen(keys, at)
+        alive[at] = fits
+        yield size, keys[fits], at[fits]
+
+
+def _frequent(words: Words, needed: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """Hashes of all phrases that reach the support needed for their language in this shard."""
+
+    def often(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
+        fits, last = np.zeros(len(keys), dtype=bool), keys.view(np.uint8)[::8] & 15
+        for part in range(16):  # a sixteenth of the phrases at a time takes less memory
+            own = np.flatnonzero(last == part)
+            _, inverse, counts = np.unique(keys[own], return_inverse=True, return_counts=True)
+            fits[own] = counts[inverse] >= needed[words.classes[at[own]]]
+        return fits
+
+    for _, keys, _ in _phrases(words, longest, often):
+        yield keys
 
 
 def _phrase(data: bytes, start: int, end: int) -> bytes:
@@ -166,24 +201,21 @@ def frequent_phrases(
     sent = docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, shard_bytes):
-            words = np.bincount(shard.doc, minlength=len(shard.groups))
-            yield _counts(shard.groups, [b""] * len(words), words)
-            hashes, alive, data = shard.hashes, np.ones(len(shard.hashes), dtype=bool), shard.data.tobytes()
-            for size in range(1, longest + 1):
-                if size > 1:
-                    hashes = _longer(hashes, shard.hashes)
-                    alive = alive[:-1] & alive[1:] & (shard.piece[size - 1 :] == shard.piece[: len(hashes)])
-                at = np.flatnonzero(alive)
-                for places in _places(hashes[at], bits):
-                    at_bit = (sent.value[places >> 3] >> (places & 7).astype(np.uint8)) & 1
-                    alive[at] &= at_bit.astype(bool)
-                at = np.flatnonzero(alive)
-                _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
-                first = at[first]
-                spans = zip(shard.starts[first].tolist(), shard.ends[first + size - 1].tolist())
-                phrases = [_phrase(data, *span) for span in spans]
-                yield _counts(shard.groups.take(pa.array(shard.doc[first])), phrases, counts)
+        def known(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
+            fits = np.ones(len(keys), dtype=bool)
+            for places in _places(keys, bits):
+                fits &= (sent.value[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
+            return fits
+
+        for reading in _readings(batches):
+            yield _counts(reading.groups, [b""] * len(reading.groups), np.bincount(reading.doc, minlength=len(reading.groups)))
+            for size, keys, at in _phrases(reading.words, longest, known):
+                _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                for low in range(0, len(first), ROWS):
+                    part = at[first[low : low + ROWS]]
+                    spans = zip(reading.starts[part].tolist(), reading.ends[part + size - 1].tolist())
+                    phrases = [_phrase(reading.text, *span) for span in spans]
+                    yield _counts(reading.groups.take(pa.array(reading.doc[part])), phrases, counts[low : low + ROWS])
 
     counted = rows.mapInArrow(count, "grouped string, phrase string, count long")
     counted = counted.groupBy("grouped", "phrase").agg(F.sum("count").alias("count"))
