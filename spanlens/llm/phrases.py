@@ -2,9 +2,13 @@
 
 Frequent phrases are mined by partition. Each shard of documents is mined completely, at a
 support lowered to its share of the text: a phrase that is frequent overall reaches that
-support in at least one shard. The phrases found so are united as a bitmap of fixed size,
-and a second pass counts exactly every phrase that the bitmap lets through. The bitmap can
-let through too many phrases but never loses one, so counts stay right at any volume.
+support in at least one shard. The phrases found so are united, and a last pass counts each
+of them exactly.
+
+With many shards the lowered support rules out little. So words and pairs of words that are
+too rare overall are ruled out first, by hash, and with them all phrases that hold them.
+Both sets travel as bitmaps of fixed size, which can let through too many phrases but never
+lose one, so counts stay right at any volume.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 from spanlens.llm.rolling import mixed, range_hashes
 
 #: Text of a shard, of which a task holds word hashes only, and text that is read at a time.
-SHARD_BYTES, READ_BYTES = 32 << 20, 4 << 20
+SHARD_BYTES, READ_BYTES = 32 << 20, 8 << 20
 #: Rows that a task returns at a time.
 ROWS = 1 << 16
 #: Bits of the bitmap of locally frequent phrases, and of each of its parts (Spark's bitmap functions).
@@ -114,11 +118,11 @@ def _places(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _phrases(
-    words: Words, longest: int, chosen: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    words: Words, longest: int, chosen: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Chosen phrases by number of words: that number, their hashes and first words.
 
-    `chosen` gets hashes and first words. A phrase is looked at only if both phrases of one
+    `chosen` gets the number of words, hashes and first words. A phrase is looked at only if both phrases of one
     word less were chosen.
     """
     hashes, alive = words.hashes, np.ones(len(words.hashes), dtype=bool)
@@ -132,18 +136,32 @@ def _phrases(
         if not len(at):
             return
         keys = hashes[at]
-        fits = chosen(keys, at)
+        fits = chosen(size, keys, at)
         alive[at] = fits
         yield size, keys[fits], at[fits]
 
 
-def _frequent(words: Words, needed: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+def _sixteenths(keys: np.ndarray, fits: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of the phrases that fit, a sixteenth of all phrases at a time to save memory."""
+    last = keys.view(np.uint8)[::8] & 15
+    for part in range(16):
+        yield np.flatnonzero((last == part) & fits)
+
+
+def _known(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Which phrases a bitmap holds."""
+    fits = np.ones(len(keys), dtype=bool)
+    for places in _places(keys, 8 * len(bitmap)):
+        fits &= (bitmap[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
+    return fits
+
+
+def _frequent(words: Words, needed: np.ndarray, longest: int, common: np.ndarray) -> Iterator[np.ndarray]:
     """Hashes of all phrases that reach the support needed for their language in this shard."""
 
-    def often(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
-        fits, last = np.zeros(len(keys), dtype=bool), keys.view(np.uint8)[::8] & 15
-        for part in range(16):  # a sixteenth of the phrases at a time takes less memory
-            own = np.flatnonzero(last == part)
+    def often(size: int, keys: np.ndarray, at: np.ndarray) -> np.ndarray:
+        fits = _known(keys, common) if size <= 2 else np.ones(len(keys), dtype=bool)
+        for own in _sixteenths(keys, fits):
             _, inverse, counts = np.unique(keys[own], return_inverse=True, return_counts=True)
             fits[own] = counts[inverse] >= needed[words.classes[at[own]]]
         return fits
@@ -182,34 +200,44 @@ def frequent_phrases(
     for place, volume in volumes.collect():
         total[place] = volume
 
+    context = docs.sparkSession.sparkContext
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _shards(batches, shard_bytes):
+            for _, keys, _ in _phrases(words, min(2, longest), lambda size, keys, at: np.ones(len(keys), dtype=bool)):
+                for own in _sixteenths(keys, np.ones(len(keys), dtype=bool)):
+                    found, counts = np.unique(keys[own], return_counts=True)
+                    columns = [pa.array(found.view(np.int64)), pa.array(counts)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["key", "count"])
+
+    common = rows.mapInArrow(tally, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    places = F.array(F.col("key").bitwiseAND(bits - 1), F.shiftrightunsigned("key", 32).bitwiseAND(bits - 1))
+    common = common.where(F.col("count") >= least).select(F.explode(places).alias("place"))
+    common = common.groupBy(F.shiftright("place", 15).alias("part")).agg(
+        F.bitmap_construct_agg(F.col("place").bitwiseAND(PART_BITS - 1)).alias("bits")
+    )
+    common = context.broadcast(_bitmap(common, bits))
+
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(bits, dtype=bool)
-        for shard in _shards(batches, shard_bytes):
+        for words in _shards(batches, shard_bytes):
             # Rounding must not raise the support of a shard.
-            for hashes in _frequent(shard, least * shard.volume / total - 1e-6, longest):
-                for places in _places(hashes, bits):
+            for keys in _frequent(words, least * words.volume / total - 1e-6, longest, common.value):
+                for places in _places(keys, bits):
                     found[places] = True
         parts = np.packbits(found, bitorder="little").reshape(-1, PART_BITS // 8)
         used = np.flatnonzero(parts.any(axis=1))
         packed = pa.array([parts[x].tobytes() for x in used], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(used), packed], names=["part", "bits"])
 
-    parts = rows.mapInArrow(mine, "part long, bits binary").groupBy("part").agg(F.bitmap_or_agg("bits"))
-    bitmap = np.zeros((bits // PART_BITS, PART_BITS // 8), dtype=np.uint8)
-    for part, packed in parts.collect():
-        bitmap[part] = np.frombuffer(packed, dtype=np.uint8)
-    sent = docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    united = rows.mapInArrow(mine, "part long, bits binary").groupBy("part").agg(F.bitmap_or_agg("bits").alias("bits"))
+    united = context.broadcast(_bitmap(united, bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def known(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
-            fits = np.ones(len(keys), dtype=bool)
-            for places in _places(keys, bits):
-                fits &= (sent.value[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
-            return fits
-
         for reading in _readings(batches):
-            yield _counts(reading.groups, [b""] * len(reading.groups), np.bincount(reading.doc, minlength=len(reading.groups)))
-            for size, keys, at in _phrases(reading.words, longest, known):
+            sizes = np.bincount(reading.doc, minlength=len(reading.groups))
+            yield _counts(reading.groups, [b""] * len(sizes), sizes)
+            for size, keys, at in _phrases(reading.words, longest, lambda size, keys, at: _known(keys, united.value)):
                 _, first, counts = np.unique(keys, return_index=True, return_counts=True)
                 for low in range(0, len(first), ROWS):
                     part = at[first[low : low + ROWS]]
@@ -223,6 +251,14 @@ def frequent_phrases(
     return counted.withColumnRenamed("grouped", group)
 
 
+def _bitmap(parts: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap from its parts (part, bits)."""
+    bitmap = np.zeros((bits // PART_BITS, PART_BITS // 8), dtype=np.uint8)
+    for part, packed in parts.collect():
+        bitmap[part] = np.frombuffer(packed, dtype=np.uint8)
+    return bitmap.ravel()
+
+
 def _counts(groups: pa.Array, phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
     texts = pa.array(phrases, pa.binary()).cast(pa.string())
     return pa.RecordBatch.from_arrays([groups, texts, pa.array(counts)], names=["grouped", "phrase", "count"])
