@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spanlens.llm.rolling import mixed, range_hashes
 
 #: Text of a shard, of which a task holds word hashes only, and text that is read at a time.
-SHARD_BYTES, READ_BYTES = 32 << 20, 8 << 20
+SHARD_BYTES, READ_BYTES = 16 << 20, 4 << 20
 #: Rows that a task returns at a time.
 ROWS = 1 << 16
 #: Bits of the bitmap of locally frequent phrases, and of each of its parts (Spark's bitmap functions).
