@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spanlens.llm.rolling import mixed, range_hashes
 
 #: Text of a shard, of which a task holds word hashes only, and text that is read at a time.
-SHARD_BYTES, READ_BYTES = 16 << 20, 4 << 20
+SHARD_BYTES, READ_BYTES = 10 << 20, 1 << 20
 #: Rows that a task returns at a time.
 ROWS = 1 << 16
 #: Bits of the bitmap of locally frequent phrases, and of each of its parts (Spark's bitmap functions).
@@ -219,13 +219,13 @@ def frequent_phrases(
     common = context.broadcast(_bitmap(common, bits))
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(bits, dtype=bool)
+        found = np.zeros(bits // 8, dtype=np.uint8)
         for words in _shards(batches, shard_bytes):
             # Rounding must not raise the support of a shard.
             for keys in _frequent(words, least * words.volume / total - 1e-6, longest, common.value):
-                for places in _places(keys, bits):
-                    found[places] = True
-        parts = np.packbits(found, bitorder="little").reshape(-1, PART_BITS // 8)
+                for places in _places(np.unique(keys), bits):
+                    np.bitwise_or.at(found, places >> 3, np.uint8(1) << (places & 7).astype(np.uint8))
+        parts = found.reshape(-1, PART_BITS // 8)
         used = np.flatnonzero(parts.any(axis=1))
         packed = pa.array([parts[x].tobytes() for x in used], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(used), packed], names=["part", "bits"])
