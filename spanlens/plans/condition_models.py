@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlens import presets
-from spanlens.operators import cleaning, metrics, models
+from spanlens.operators import cleaning, metrics, models, tuning
 from spanlens.operators.ensemble import StackedModel, fit_stacking
 from spanlens.operators.features import Standardizer
-from spanlens.operators.sampling import smote, train_test_split
+from spanlens.operators.sampling import smote, stratified_folds, train_test_split
 from spanlens.plans.condition_study import assets
 from spanlens.storage import new_scratch_dir, stage
 
@@ -25,8 +25,6 @@ CLASSES = list(presets.CONDITION_CLASSES)
 # Rows per partition of the training tables: iterative fits on small tables are
 # dominated by per-task overhead, large tables still spread over many tasks.
 TRAIN_ROWS_PER_PARTITION = 20_000
-# Depth of the forests: the deepest trees the engine grows, which leaves few leaves impure.
-FOREST_DEPTH = 30
 
 
 def training_partitions(n_rows: int, rows_per_partition: int = TRAIN_ROWS_PER_PARTITION) -> int:
@@ -62,7 +60,7 @@ def decision_tree_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def random_forest_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out predictions of a 100-tree random forest (square-root feature sampling)."""
     train, test = _split(model_rows(spark, base_dir))
-    model = models.fit_random_forest(train, FEATURES, COND, trees=100, max_depth=FOREST_DEPTH, seed=presets.SEED)
+    model = models.fit_random_forest(train, FEATURES, COND, trees=100, seed=presets.SEED)
     return _scored(model, test)
 
 
@@ -89,7 +87,7 @@ def logistic_regression_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def stacking_bases(mlp_iter: int = 1000) -> dict:
     """Forest (100 trees), boosting (100 rounds, depth 6, rate 0.3) and a 100-100 network."""
     return {
-        "rf": partial(models.fit_random_forest, trees=100, max_depth=FOREST_DEPTH, seed=presets.SEED),
+        "rf": partial(models.fit_random_forest, trees=100, seed=presets.SEED),
         "gbt": partial(models.fit_boosted_trees, rounds=100, max_depth=6, step=0.3, seed=presets.SEED),
         "mlp": partial(models.fit_mlp, hidden=(100, 100), max_iter=mlp_iter, seed=presets.SEED),
     }
@@ -197,35 +195,24 @@ def train_balanced_tree(spark: SparkSession, base_dir: str, out_path: str | None
 # -- hyper-parameter searches -------------------------------------------------------------
 
 
-def tuning_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Training rows (features after replace_extremes) with their three stratified folds."""
-    from spanlens.operators.sampling import stratified_folds
-
-    train, _ = _split(model_rows(spark, base_dir))
+def tuning_rows(spark: SparkSession, base_dir: str, upper: float | None) -> DataFrame:
+    """Training rows with their three stratified folds; features repaired up to `upper`."""
+    train, _ = _split(model_rows(spark, base_dir, upper))
     folded = stratified_folds(train.select(*KEY, *FEATURES, COND), KEY, COND, k=3, seed=presets.SEED)
     return stage(folded, "tuning-folds")
 
 
-def _parallelism() -> int:
-    return int(os.environ.get("SPANLENS_FIT_PARALLELISM", "8"))
-
-
 def tune_forest(spark: SparkSession, base_dir: str, grid=presets.FOREST_GRID) -> DataFrame:
     """Three-fold search over forest settings: mean accuracy per setting and the best."""
-    from spanlens.operators import tuning
-
-    return tuning.tune_forest(tuning_rows(spark, base_dir), FEATURES, COND, grid, seed=presets.SEED, parallelism=_parallelism())
+    return tuning.tune_forest(tuning_rows(spark, base_dir, None), FEATURES, COND, grid, seed=presets.SEED)
 
 
 def tune_boosted_trees(spark: SparkSession, base_dir: str, grid=presets.BOOSTING_GRID) -> DataFrame:
     """Three-fold search over boosting settings: mean accuracy per setting and the best."""
-    from spanlens.operators import tuning
-
-    return tuning.tune_boosted_trees(tuning_rows(spark, base_dir), FEATURES, COND, grid, seed=presets.SEED, parallelism=_parallelism())
+    rows = tuning_rows(spark, base_dir, presets.EXTREME_LIMIT)
+    return tuning.tune_boosted_trees(rows, FEATURES, COND, grid, seed=presets.SEED)
 
 
 def tune_mlp(spark: SparkSession, base_dir: str, grid=presets.MLP_GRID) -> DataFrame:
     """Three-fold search over network settings: mean accuracy per setting and the best."""
-    from spanlens.operators import tuning
-
-    return tuning.tune_mlp(tuning_rows(spark, base_dir), FEATURES, COND, grid, seed=presets.SEED, parallelism=_parallelism())
+    return tuning.tune_mlp(tuning_rows(spark, base_dir, None), FEATURES, COND, grid, seed=presets.SEED)

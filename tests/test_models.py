@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spanlens.operators import metrics, models, tuning
+from spanlens.operators import boosting, fits, forest, metrics, models, network, tuning
 from spanlens.operators.ensemble import fit_stacking
 from spanlens.operators.sampling import stratified_folds
 from spanlens.plans import condition_models
@@ -63,36 +64,128 @@ def test_stacking_uses_out_of_fold_meta_features(separable):
     assert metrics.accuracy(out, "cls", "prediction") > 0.6
 
 
-def test_grid_search_scores_every_setting_and_marks_the_best(separable):
-    train = stratified_folds(separable.where("not is_test"), KEY, "cls", k=3).cache()
-    grid = {
-        "n_estimators": [5, 10],
-        "max_depth": [3, None],
-        "class_weight": ["balanced", None],
-        "min_samples_split": [2],
-        "min_samples_leaf": [1],
-    }
-    out = tuning.tune_forest(train, FEATURES, "cls", grid, parallelism=4).collect()
-    assert len(out) == 8
-    assert sum(r["is_best"] for r in out) == 1
-    best = [r for r in out if r["is_best"]][0]
-    assert best["mean_accuracy"] == max(r["mean_accuracy"] for r in out)
-    # One score reproduced by a manual loop over the folds.
-    row = [r for r in out if r["n_estimators"] == 5 and r["max_depth"] == 3 and r["class_weight"] is None][0]
-    accs = []
-    for f in range(3):
-        m = models.fit_random_forest(train.where(F.col("fold") != f), FEATURES, "cls", ["Fair", "Good", "Poor"], trees=5, max_depth=3, seed=42)
-        accs.append(metrics.accuracy(m.predict_proba(train.where(F.col("fold") == f)), "cls", "prediction"))
-    assert abs(row["mean_accuracy"] - sum(accs) / 3) < 1e-12
-
-
-def test_mlp_grid_shares_fits_of_settings_mllib_cannot_tell_apart():
-    a = tuning.mlp_config({"hidden_layers": "100,100", "max_iter": 1000, "alpha": 0.001, "solver": "adam"})
-    b = tuning.mlp_config({"hidden_layers": "100,100", "max_iter": 1000, "alpha": 0.01, "solver": "adam"})
-    assert a == b
-    assert len({tuning.boosting_config(s) for s in tuning.expand_grid(
-        {"n_estimators": [100], "learning_rate": [0.1], "max_depth": [3], "scale_pos_weight": [1, 2, 5],
-         "subsample": [1.0], "colsample_bytree": [1.0]})}) == 1
+FOREST_GRID = {
+    "n_estimators": [5, 10],
+    "max_depth": [3, None],
+    "class_weight": ["balanced", None],
+    "min_samples_split": [2, 9],
+    "min_samples_leaf": [1, 4],
+}
+BOOSTING_GRID = {
+    "n_estimators": [2, 6],
+    "learning_rate": [0.1, 0.3],
+    "max_depth": [2],
+    "scale_pos_weight": [1, 5],
+    "subsample": [0.8],
+    "colsample_bytree": [0.5, 1.0],
+}
+NETWORK_GRID = {"hidden_layers": ["8", "8,4"], "max_iter": [3, 20], "alpha": [0.01], "solver": ["adam", "sgd"]}
+
+
+@pytest.fixture(scope="module")
+def folded(separable):
+    return stratified_folds(separable.where("not is_test"), KEY, "cls", k=3).cache()
+
+
+@pytest.mark.parametrize(
+    "search, grid",
+    [(tuning.tune_forest, FOREST_GRID), (tuning.tune_boosted_trees, BOOSTING_GRID), (tuning.tune_mlp, NETWORK_GRID)],
+    ids=["forest", "boosting", "network"],
+)
+def test_grid_search_scores_every_setting_and_marks_the_best(folded, search, grid):
+    out = search(folded, FEATURES, "cls", grid).collect()
+    assert [tuple(r)[:-2] for r in out] == [tuple(s.values()) for s in tuning.expand_grid(grid)]
+    assert [r["is_best"] for r in out].count(True) == 1
+    assert next(r for r in out if r["is_best"])["mean_accuracy"] == max(r["mean_accuracy"] for r in out)
+
+
+def test_forest_scores_equal_forests_grown_by_hand(folded):
+    out = {tuple(r)[:5]: r["mean_accuracy"] for r in tuning.tune_forest(folded, FEATURES, "cls", FOREST_GRID, block=5).collect()}
+    labels = ["Fair", "Good", "Poor"]
+    sample = fits.labelled_sample(folded, FEATURES, "cls", labels, fold="fold")
+    scores = []
+    for fold in range(3):
+        held = sample.fold == fold
+        blocks = [forest.grow_forest(*sample.without(fold), 3, 5, (42, at), least_in_leaf=4) for at in (0, 5)]
+        shares = sum(next(forest.read_tree(t, sample.x[held], [3], 9)) for block in blocks for t in block)
+        scores.append((shares.argmax(axis=1) == sample.y[held]).mean())
+    assert out[10, 3, None, 9, 4] == pytest.approx(sum(scores) / 3)
+
+
+@pytest.fixture(scope="module")
+def made_up():
+    rng = np.random.default_rng(6)
+    x = np.round(rng.normal(size=(500, 4)), 1)
+    return x, (x[:, 0] > 0).astype(np.int64) + (x[:, 1] + rng.normal(size=500) > 1)
+
+
+def test_a_tree_read_at_a_depth_is_the_tree_grown_to_it(made_up):
+    x, y = made_up
+    whole, short = (forest.grow_tree(x, y, np.ones(500), 3, np.random.default_rng(1), 2, depth) for depth in (None, 4))
+    *_, at_four, deepest = forest.read_tree(whole, x, [2, 4, None])
+    assert (at_four == next(forest.read_tree(short, x))).all()
+    assert whole.depth.max() > 4 and (deepest.argmax(axis=1) == y).mean() > (at_four.argmax(axis=1) == y).mean()
+
+
+def test_trees_obey_their_limits_and_split_best(made_up):
+    x, y = made_up
+    tree = forest.grow_tree(x, y, np.ones(500), 3, np.random.default_rng(1), tried=4, least_in_leaf=7)
+    inner = tree.below > 0
+    assert tree.rows[~inner].min() >= 7
+    assert (tree.rows[inner] == tree.rows[tree.below[inner]] + tree.rows[tree.below[inner] + 1]).all()
+
+    def impurity(part):
+        return len(part) - (np.bincount(part) ** 2).sum() / max(len(part), 1)
+
+    best = min(
+        impurity(y[x[:, f] > t]) + impurity(y[x[:, f] <= t])
+        for f in range(4) for t in np.unique(x[:, f]) if 7 <= (x[:, f] > t).sum() <= 493
+    )
+    right = x[:, tree.feature[0]] > tree.threshold[0]
+    assert impurity(y[right]) + impurity(y[~right]) == pytest.approx(best)
+    # Rows stop where a node has too few rows to split.
+    stopped = next(forest.read_tree(tree, x, least_to_split=600))
+    assert np.allclose(stopped, np.bincount(y) / 500)
+
+
+def test_a_booster_read_early_is_the_shorter_fit(made_up):
+    x, y = made_up
+    options = {"depth": 3, "rate": 0.3, "row_share": 0.8, "column_share": 0.5}
+    long, short = (boosting.fit_booster(x, y, 3, rounds, (4,), **options) for rounds in (20, 5))
+    early, late = boosting.boosted_shares(long, x, [5, 20])
+    assert (early == next(boosting.boosted_shares(short, x, [5]))).all()
+    assert (late.argmax(axis=1) == y).mean() > 0.8
+
+
+def test_network_gradients_equal_differences_of_the_loss(made_up):
+    x, y = made_up
+    rng = np.random.default_rng(2)
+    layers = [rng.normal(size=(5, 6)), rng.normal(size=(7, 3))]
+    _, found = network.gradients(layers, x, y, penalty=30.0)
+    for layer, gradient in zip(layers, found):
+        for at in [(0, 0), (2, 1), (-1, 2)]:
+            losses = []
+            for step in (1e-6, -2e-6):
+                layer[at] += step
+                losses.append(network.gradients(layers, x, y, penalty=30.0)[0])
+            layer[at] += 1e-6
+            assert gradient[at] == pytest.approx((losses[0] - losses[1]) / 2e-6, rel=1e-4, abs=1e-6)
+
+
+def test_network_settings_change_the_fit(made_up):
+    x, y = made_up
+    base, *others = (
+        network.fit_network(x, y, 3, (8,), [2, 5], (1,), **options)
+        for options in ({}, {"penalty": 10.0}, {"adaptive": False})
+    )
+    assert not np.array_equal(base[0].layers[0], base[1].layers[0])
+    for other in others:
+        assert not np.array_equal(base[1].layers[0], other[1].layers[0])
+
+
+def test_fits_need_labelled_rows(separable):
+    with pytest.raises(ValueError, match="no labelled rows"):
+        fits.labelled_sample(separable.where("false"), FEATURES, "cls", ["Good"])
 
 
 def test_balanced_training_rows_have_a_unique_fold_key(spark, sf, monkeypatch):
