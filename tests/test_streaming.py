@@ -3,11 +3,14 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 
+from spanlens.plans.condition_models import model_rows
 from spanlens.plans.current_table import CurrentTable
 from spanlens.plans.assets import value_types
 from spanlens.streaming import feed_streams as fs
 from spanlens.streaming import feed_streams_sql as sql
+from spanlens.streaming import scoring
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -70,3 +73,32 @@ def test_upsert_stream_restarts_and_ignores_replayed_epochs(spark, data_root):
     odd = os.path.join(data_root, "odd")
     out = table.read().drop("first_received_at")
     assert_same_rows(out, sql.STREAM_UPSERT_CURRENT_ASSETS_SQL, odd, ["State_Code", "Structure_Number"])
+
+
+def test_scoring_restarts_with_the_saved_model(spark, data_root):
+    folder, files = _split_feed(data_root)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    odd = os.path.join(data_root, "odd")
+    scoring.save_condition_model(model_rows(spark, odd).where("NOT is_test"), f"{work}/model")
+    for part in (files[:2], files[2:]):
+        for f in part:
+            _release(f)
+        fs.run_until_caught_up(scoring.start_scoring(spark, folder, f"{work}/model", f"{work}/t", f"{work}/cp"))
+    scored = spark.read.parquet(f"{work}/t")
+    once = scoring.stream_score_arrivals(spark, odd)
+    ids = spark.read.parquet(os.path.join(odd, "bridge_records.parquet")).select("record_id").distinct()
+    assert scored.count() == ids.count() == scored.join(ids, "record_id").count()
+    assert scored.where("predicted_condition NOT IN ('Good', 'Fair', 'Poor')").count() == 0
+    assert scored.exceptAll(once).count() == 0
+
+
+def test_scores_treat_missing_and_incredible_values_alike(spark):
+    # Made-up structures: the old ones are Poor.
+    rows = [(float(i % 100), 100.0, 10.0, 900.0, "Poor" if i % 100 > 60 else "Good") for i in range(500)]
+    names = [*scoring.FEATURES, scoring.COND]
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/model"
+    scoring.save_condition_model(spark.createDataFrame(rows, names), path)
+    ages = [90.0, 5.0, None, float("nan"), float("inf"), float("-inf"), 2e6]
+    asked = spark.createDataFrame([(a, 100.0, 10.0, 900.0) for a in ages], ", ".join(f"{c} double" for c in names[:4]))
+    found = [r["predicted_condition"] for r in PipelineModel.load(path).transform(asked).collect()]
+    assert found == ["Poor", "Good", "Good", "Good", "Good", "Good", "Good"]
