@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanlens.functions.hashing import unit_hash
-from spanlens.storage import stage
+from spanlens.operators.neighbours import nearest_neighbours
 
 
 def with_split_hash(df: DataFrame, key: Sequence[str], seed: int = 42, name: str = "__h") -> DataFrame:
@@ -68,125 +68,6 @@ def stratified_folds(
     return ranked.withColumn(fold_col, ((F.col("__rank") - 1) % k).cast("int")).drop("__rank", "__h")
 
 
-def nearest_neighbours(
-    rows: DataFrame,
-    key: Sequence[str],
-    cols: Sequence[str],
-    label: str,
-    k: int = 5,
-    block_size: int = 64,
-    first_window: int = 4,
-    growth: int = 4,
-) -> DataFrame:
-    """Exact k nearest other rows of the same class (squared Euclidean, ties by key).
-
-    Rows of each class are ordered along a unit direction weighted by each feature's
-    spread and cut into blocks of `block_size` consecutive rows. Each row first compares itself with its own
-    and the `first_window` blocks on either side; its k-th distance r is then checked
-    against the gap to the first block outside the window: if gap^2 > r no outside row
-    can be closer, so the answer is exact. Rows that fail the check retry with a window
-    `growth` times as wide, so a handful of passes settles every row. Work
-    grows with rows x window, never with all pairs of a class, and a class is never
-    gathered into one task. Returns (key, label, nbr_rank 1..k, neighbour key and features).
-    """
-    key = list(key)
-    cols = list(cols)
-    spread = rows.agg(*[F.stddev_pop(c).alias(c) for c in cols]).first()
-    weights = {c: float(spread[c] or 0.0) for c in cols}
-    norm = sum(w * w for w in weights.values()) ** 0.5
-    if norm == 0:
-        weights = {c: (1.0 if i == 0 else 0.0) for i, c in enumerate(cols)}
-        norm = 1.0
-    # Sort along a unit direction weighted by spread: |w.(x - y)| <= |x - y| keeps the
-    # pruning bound exact, and mixing in every feature breaks most ties along it.
-    projection = None
-    for c, w in weights.items():
-        term = F.col(c) * F.lit(w / norm)
-        projection = term if projection is None else projection + term
-    rows = rows.withColumn("__proj", projection)
-    sort_col = "__proj"
-    bounds = rows.groupBy(label).agg(
-        F.min(sort_col).alias("__lo"), F.max(sort_col).alias("__hi"), F.count(F.lit(1)).alias("__n")
-    )
-    small = bounds.where(F.col("__n") <= k).select(label).collect()
-    if small:
-        raise ValueError(f"classes with {k} rows or fewer cannot be oversampled: {[r[0] for r in small]}")
-    scaled = rows.join(bounds, label).withColumn(
-        "__u",
-        F.when(F.col("__hi") > F.col("__lo"), (F.col(sort_col) - F.col("__lo")) / (F.col("__hi") - F.col("__lo")))
-        .otherwise(F.lit(0.0)) * F.lit(0.999999),
-    )
-    ranked = rank_within(scaled, label, ["__u", sort_col, *key], "__u", 1024)
-    n_blocks = F.greatest(F.floor(F.col("__n") / F.lit(block_size)), F.lit(1))
-    blocked = ranked.withColumn(
-        "__blk", F.least(F.floor((F.col("__rank") - 1) / F.lit(block_size)), n_blocks - 1).cast("bigint")
-    ).select(label, *key, *cols, F.col(sort_col).alias("__s"), "__blk")
-    blocked = stage(blocked, "neighbour-blocks")
-    edges = blocked.groupBy(label, "__blk").agg(F.min("__s").alias("__bmin"), F.max("__s").alias("__bmax"))
-
-    pending = blocked
-    found = []
-    w = first_window
-    while True:
-        cand = pending.withColumn("__cblk", F.explode(F.sequence(F.col("__blk") - w, F.col("__blk") + w)))
-        nb = blocked.select(
-            F.col(label).alias("__nl"),
-            F.col("__blk").alias("__nblk"),
-            *[F.col(c).alias(f"__n_{c}") for c in key],
-            *[F.col(c).alias(f"__nf_{c}") for c in cols],
-        )
-        pairs = cand.join(
-            nb, (cand[label] == nb["__nl"]) & (cand["__cblk"] == nb["__nblk"])
-        )
-        same = F.lit(True)
-        for c in key:
-            same = same & (F.col(c) == F.col(f"__n_{c}"))
-        d2 = None
-        for c in cols:
-            t = (F.col(c) - F.col(f"__nf_{c}")) ** 2
-            d2 = t if d2 is None else d2 + t
-        pairs = pairs.where(~same).withColumn("__d2", d2)
-        order = Window.partitionBy(label, *key).orderBy("__d2", *[F.col(f"__n_{c}") for c in key])
-        top = pairs.withColumn("nbr_rank", F.row_number().over(order)).where(F.col("nbr_rank") <= k)
-        kth = top.groupBy(label, *key).agg(F.max("__d2").alias("__r"), F.count(F.lit(1)).alias("__got"))
-        left = edges.select(
-            F.col(label).alias("__el"), (F.col("__blk") + w + 1).alias("__eb"), F.col("__bmax").alias("__left_edge")
-        )
-        right = edges.select(
-            F.col(label).alias("__er"), (F.col("__blk") - w - 1).alias("__rb"), F.col("__bmin").alias("__right_edge")
-        )
-        check = (
-            pending.select(label, *key, "__s", "__blk")
-            .join(kth, [label, *key])
-            .join(left, (F.col(label) == F.col("__el")) & (F.col("__blk") == F.col("__eb")), "left")
-            .join(right, (F.col(label) == F.col("__er")) & (F.col("__blk") == F.col("__rb")), "left")
-        )
-        gap = F.least(
-            F.coalesce(F.col("__s") - F.col("__left_edge"), F.lit(float("inf"))),
-            F.coalesce(F.col("__right_edge") - F.col("__s"), F.lit(float("inf"))),
-        )
-        done = (F.col("__got") == k) & ((gap * gap > F.col("__r")) | (gap == F.lit(float("inf"))))
-        status = stage(check.select(label, *key, done.alias("__done")), "neighbour-check")
-        resolved = status.where("__done").select(label, *key)
-        found.append(
-            stage(top.join(resolved, [label, *key], "left_semi").select(
-                *key, label, "nbr_rank",
-                *[F.col(f"__n_{c}").alias(f"nbr_{c}") for c in key],
-                *[F.col(f"__nf_{c}").alias(f"nbr_{c}") for c in cols],
-                F.col("__d2").alias("nbr_distance"),
-            ), "neighbours")
-        )
-        unresolved = status.where(~F.col("__done")).select(label, *key)
-        if unresolved.isEmpty():
-            break
-        pending = stage(blocked.join(unresolved, [label, *key], "left_semi"), "neighbour-pending")
-        w *= growth
-    out = found[0]
-    for extra in found[1:]:
-        out = out.unionByName(extra)
-    return out
-
-
 def smote(
     rows: DataFrame,
     key: Sequence[str],
@@ -194,7 +75,6 @@ def smote(
     label: str,
     k: int = 5,
     seed: int = 42,
-    block_size: int = 64,
 ) -> DataFrame:
     """Grow every smaller class to the size of the largest with synthetic rows.
 
@@ -223,7 +103,7 @@ def smote(
     ranked = rank_within(hashed, label, ["__h", *key], "__h", 1024)
     copies = (F.floor(F.col("__d") / F.col("__n")) + F.when(F.col("__rank") <= F.col("__d") % F.col("__n"), 1).otherwise(0)).cast("int")
     parents = ranked.withColumn("__copies", copies).where(F.col("__copies") > 0)
-    nbrs = nearest_neighbours(minority, key, cols, label, k, block_size)
+    nbrs = nearest_neighbours(minority, key, cols, label, k)
     nbr_arrays = nbrs.groupBy(*key).agg(
         F.sort_array(F.collect_list(F.struct("nbr_rank", *[F.col(f"nbr_{c}") for c in cols]))).alias("__nbrs")
     )

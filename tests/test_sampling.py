@@ -1,10 +1,12 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spanlens.operators.sampling import nearest_neighbours, smote, stratified_folds, train_test_split
+from spanlens.operators.neighbours import draw_boxes, nearest_neighbours
+from spanlens.operators.sampling import smote, stratified_folds, train_test_split
 
 
 def _rows(n_per_class, seed=7):
@@ -34,10 +36,11 @@ def _brute(rows, k):
     return out
 
 
-def test_nearest_neighbours_equal_brute_force(spark):
+@pytest.mark.parametrize("box_rows", [4, 16, 1000])
+def test_nearest_neighbours_equal_brute_force(spark, box_rows):
     rows = _rows({"Good": 300, "Poor": 40})
     df = spark.createDataFrame(rows, SCHEMA)
-    got = nearest_neighbours(df, KEY, COLS, "cls", k=5, block_size=16).collect()
+    got = nearest_neighbours(df, KEY, COLS, "cls", k=5, box_rows=box_rows).collect()
     by_key = {}
     for r in got:
         by_key.setdefault(r["Structure_Number"], []).append((r["nbr_rank"], r["nbr_Structure_Number"]))
@@ -47,6 +50,15 @@ def test_nearest_neighbours_equal_brute_force(spark):
         assert [n for _, n in sorted(nbrs)] == [q[1] for q in expected[key]], key
 
 
+def test_boxes_share_skewed_rows_evenly():
+    rng = np.random.default_rng(5)
+    # Most values crowd in a narrow range, as traffic counts do.
+    x = np.stack([rng.pareto(1.0, 20_000) * 100, rng.normal(size=20_000)], axis=1)
+    boxes = draw_boxes(x[:5000], 64)
+    sizes = np.unique(boxes.of(x), return_counts=True)[1]
+    assert len(sizes) == 64 and sizes.max() < 3 * 20_000 / 64
+
+
 def test_smote_balances_classes_between_neighbours(spark):
     rows = _rows({"Fair": 20, "Good": 10, "Poor": 6})
     df = spark.createDataFrame(rows, SCHEMA)
