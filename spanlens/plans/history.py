@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from spanlens import presets
 from spanlens.functions.text import clean_text, parse_typed
-from spanlens.plans.assets import keyed_feed
+from spanlens.operators import models
+from spanlens.operators.fits import class_number
+from spanlens.operators.sampling import train_test_split
+from spanlens.plans.assets import keyed_feed, value_types
 from spanlens.plans.inventory import FIX_FIELDS, write_table
 from spanlens.sources.feed import read_feed, read_fixes, type_inventory
 from spanlens.storage import new_scratch_dir, stage
@@ -16,6 +19,7 @@ from spanlens.storage import new_scratch_dir, stage
 KEY = list(presets.STRUCTURE_KEY)
 COND = presets.CONDITION
 CLASSES = list(presets.CONDITION_CLASSES)
+FEATURES = list(presets.MODEL_FEATURES)
 
 # Order of events at one instant: corrections, retirements, submissions.
 _SET, _RETIRE, _SUBMIT = 0, 1, 2
@@ -132,18 +136,26 @@ def monthly_condition_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts_by_month(build_structure_history(spark, base_dir), first, last)
 
 
+def inspections_in_order(records: DataFrame, *values: str) -> DataFrame:
+    """One row per inspection with a known condition, and the condition and time of the next one.
+
+    Of records with the same inspection time, the one with the largest id counts.
+    """
+    known = records.where(F.col("inspected_at").isNotNull() & F.col(COND).isin(*CLASSES))
+    kept = F.max_by(F.struct(COND, *values), "record_id").alias("kept")
+    once = known.groupBy(*KEY, "inspected_at").agg(kept).select(*KEY, "inspected_at", "kept.*")
+    by_time = Window.partitionBy(*KEY).orderBy("inspected_at")
+    return once.withColumns({"next_condition": F.lead(COND).over(by_time), "next_at": F.lead("inspected_at").over(by_time)})
+
+
 def transitions(inspections: DataFrame) -> DataFrame:
     """Changes of condition from each inspection of a structure to its next.
 
-    Of records with the same inspection time, the one with the largest id counts. One row per
-    ordered pair of conditions, also where none occurred.
+    One row per ordered pair of conditions, also where none occurred.
     """
-    once = inspections.where(F.col("inspected_at").isNotNull() & F.col(COND).isin(*CLASSES))
-    once = once.groupBy(*KEY, "inspected_at").agg(F.max_by(COND, "record_id").alias("from_condition"))
-    by_time = Window.partitionBy(*KEY).orderBy("inspected_at")
-    later = F.lead(F.struct(F.col("from_condition").alias("to_condition"), F.col("inspected_at").alias("until"))).over(by_time)
-    pairs = once.withColumn("next", later).where("next IS NOT NULL").select("*", "next.*")
-    days = (F.unix_micros("until") - F.unix_micros("inspected_at")) / F.lit(86_400e6)
+    pairs = inspections_in_order(inspections).where("next_at IS NOT NULL")
+    pairs = pairs.withColumnsRenamed({COND: "from_condition", "next_condition": "to_condition"})
+    days = (F.unix_micros("next_at") - F.unix_micros("inspected_at")) / F.lit(86_400e6)
     counts = pairs.groupBy("from_condition", "to_condition").agg(F.count("*").alias("n"), F.avg(days).alias("mean_days"))
     grid = inspections.sparkSession.createDataFrame(
         [(a, b) for a in CLASSES for b in CLASSES], "from_condition string, to_condition string"
@@ -157,3 +169,65 @@ def transitions(inspections: DataFrame) -> DataFrame:
 def condition_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often condition changed between consecutive inspections, and after how many days."""
     return transitions(_submissions(spark, base_dir, ["record_id", "inspected_at", COND]))
+
+
+def forecasts(inspections: DataFrame, is_test: str = "is_test") -> DataFrame:
+    """Add the forecast of the next condition and its probabilities to rows of `inspections_in_order`.
+
+    Boosted trees on the inspection's own condition, age, traffic, temperature and
+    precipitation, fitted where the next condition is known and the row is not for testing.
+    Missing and incredible values become -1, below all credible ones.
+    """
+    names = [f"__{f}" for f in FEATURES]
+    credible = {n: F.col(f).cast("double") for n, f in zip(names, FEATURES)}
+    credible = {n: F.when(F.abs(v) <= presets.EXTREME_LIMIT, v).otherwise(-1.0) for n, v in credible.items()}
+    rows = inspections.withColumns({**credible, "__own": class_number(COND, CLASSES).cast("double")})
+    learned = rows.where(~F.col(is_test) & F.col("next_condition").isNotNull())
+    if learned.isEmpty():
+        unknown = {models.prob_col(c): F.lit(None).cast("double") for c in CLASSES}
+        out = rows.withColumns({**unknown, "prediction": F.lit(None).cast("string")})
+    else:
+        fitted = models.fit_boosted_trees(
+            learned, [*names, "__own"], "next_condition", CLASSES, rounds=50, max_depth=3, step=0.1, seed=presets.SEED
+        )
+        out = fitted.predict_proba(rows)
+    return out.drop(*names, "__own").withColumnRenamed("prediction", "forecast")
+
+
+def forecast_next_condition(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the forecast of each structure's condition at its next inspection."""
+    records = _submissions(spark, base_dir, ["record_id", "inspected_at", COND, *FEATURES])
+    rows = train_test_split(inspections_in_order(records, *FEATURES), KEY, presets.TEST_FRACTION, presets.SEED)
+    scored = forecasts(stage(rows, "inspections")).select(
+        *KEY, "inspected_at", COND, "next_condition", "is_test", "forecast", *[models.prob_col(c) for c in CLASSES]
+    )
+    return write_table(scored, out_path or new_scratch_dir(spark, "condition-forecasts"))
+
+
+def changed_values(records: DataFrame, types: dict[str, str]) -> DataFrame:
+    """One row per record and column whose value differs from the structure's previous record.
+
+    `records` holds cleaned text with a typed key. Values are compared as their declared
+    types and reported as text. A record that was loaded twice is not compared with itself.
+    """
+    in_order = Window.partitionBy(*KEY).orderBy("received_at", "record_id")
+    rows = records.withColumn("before", F.lag(F.struct("record_id", *types)).over(in_order))
+    rows = rows.where(F.col("before.record_id") != F.col("record_id"))
+
+    def entry(column: str, kind: str) -> Column:
+        old, new = F.col(f"before.{column}"), F.col(column)
+        same = parse_typed(old, kind).eqNullSafe(parse_typed(new, kind))
+        changed = F.struct(F.lit(column).alias("column_name"), old.alias("old_value"), new.alias("new_value"))
+        return F.when(~same, changed)
+
+    entries = F.array_compact(F.array(*[entry(c, t) for c, t in types.items()]))
+    out = rows.select("record_id", "batch_id", *KEY, F.col("before.record_id").alias("previous_record_id"), F.inline(entries))
+    return out.select("record_id", "column_name", "batch_id", *KEY, "previous_record_id", "old_value", "new_value")
+
+
+def resubmission_change_log(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write every value that a resubmission changed since the structure's previous submission."""
+    types = value_types()
+    feed = keyed_feed(spark, base_dir).dropna(subset=KEY)
+    cleaned = feed.select("record_id", "batch_id", "received_at", *KEY, *[clean_text(c).alias(c) for c in types])
+    return write_table(changed_values(cleaned, types), out_path or new_scratch_dir(spark, "change-log"))

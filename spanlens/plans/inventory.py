@@ -27,7 +27,7 @@ from spanlens.sources.feed import (
     read_fixes,
     rename_inventory,
 )
-from spanlens.storage import new_scratch_dir
+from spanlens.storage import new_scratch_dir, stage
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -136,7 +136,8 @@ def apply_fixes(current: DataFrame, fixes: DataFrame, fields=FIX_FIELDS) -> Data
 
 def apply_record_fixes(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the corrected current table: fixes applied, retired structures removed."""
-    current = current_from_feed(spark, base_dir, FIX_FIELDS)
+    # Staged, because the corrections look at it twice.
+    current = stage(current_from_feed(spark, base_dir, FIX_FIELDS), "current-structures")
     fixed = apply_fixes(current, read_fixes(spark, base_dir))
     return write_table(fixed, out_path or new_scratch_dir(spark, "corrected-current"))
 

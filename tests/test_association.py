@@ -3,12 +3,15 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spanlens.functions.distributions import chi_square_upper_p
 from spanlens.functions.labels import band
 from spanlens.operators import association, models
+from spanlens.operators.odds import fit_odds
+from spanlens.plans.condition_drivers import odds_of
 
 
 @pytest.mark.parametrize(
@@ -62,3 +65,30 @@ def test_importance_finds_the_feature_that_matters(spark):
     assert [r["rank"] for r in out] == [1, 2, 3] and out[0]["feature"] == "a"
     assert 0.3 < out[0]["accuracy_drop"] < 0.7 and out[0]["baseline_accuracy"] > 0.95
     assert {r["feature"]: r["accuracy_drop"] for r in out}["c"] == 0
+
+
+def test_odds_are_those_of_greatest_likelihood(spark):
+    rng = np.random.default_rng(7)
+    x = np.column_stack([rng.normal(size=(800, 2)), np.ones(800)])
+    hit = rng.random(800) < 1 / (1 + np.exp(-(x @ [1.2, -0.5, -1.0])))
+    df = spark.createDataFrame([(*map(float, r), bool(h)) for r, h in zip(x, hit)], "a double, b double, one double, hit boolean")
+    b, errors = fit_odds(df, ["a", "b", "one"], "hit")
+    p = 1 / (1 + np.exp(-(x @ b)))
+    assert np.abs(x.T @ (hit - p)).max() < 1e-6
+    assert errors == pytest.approx(np.sqrt(np.diag(np.linalg.inv((x.T * (p * (1 - p))) @ x))), rel=1e-6)
+    # A term that parts hits from misses, or repeats another one, leaves no unique maximum.
+    assert fit_odds(df.withColumn("b", F.col("hit").cast("double")), ["a", "b", "one"], "hit") is None
+    assert fit_odds(df.withColumn("b", F.col("a") * 2), ["a", "b", "one"], "hit") is None
+    assert fit_odds(df.where("hit"), ["a", "b", "one"], "hit") is None
+    assert fit_odds(df.where("false"), ["a"], "hit") is None
+
+
+def test_odds_leave_out_constant_terms(spark):
+    rng = random.Random(9)
+    rows = [(float(rng.randint(1, 90)), 5.0, None, rng.random(), "Inland", rng.choice(["Poor", "Good"])) for _ in range(300)]
+    names = ["Bridge_Age_yr", "Average_Daily_Traffic", "Average_Temperature", "Total_Precipitation", "Location_Type", "Bridge_Condition"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} {'double' if i < 4 else 'string'}" for i, c in enumerate(names)))
+    out = {r["term"]: r for r in odds_of(df).collect()}
+    assert len(out) == 6
+    assert {t for t, r in out.items() if r["odds_ratio"] is None} == {"Average_Daily_Traffic", "Average_Temperature", "Coastal"}
+    assert all(r["ci_low"] < r["odds_ratio"] < r["ci_high"] for r in out.values() if r["odds_ratio"])

@@ -115,3 +115,39 @@ def test_transitions_of_hand_written_inspections(spark):
     assert found["Good", "Poor"] == (1, 50.0, 6.0)
     assert found["Poor", "Poor"] == (1, 100.0, 0.5)
     assert found["Fair", "Good"] == (0, None, None) and found["Poor", "Good"] == (0, 0.0, None)
+
+
+def test_changed_values_of_hand_written_records(spark):
+    types = {"Average_Daily_Traffic": "int", "Latitude": "double", "Owner_Agency": "string"}
+    rows = [
+        (1, 7, day(1), 1, "A", "1000000", "NaN", "County"),
+        (1, 7, day(1), 1, "A", "1000000", "NaN", "County"),  # loaded twice
+        (2, 8, day(2), 1, "A", "1e6", "nan", "county"),
+        (3, 8, day(2), 1, "A", "unknown", "40.50", None),
+        (4, 9, day(3), 1, "A", "12x", "40.5", None),
+        (5, 9, day(3), 2, "A", "1", None, None),
+    ]
+    schema = "record_id long, batch_id long, received_at timestamp, State_Code int, Structure_Number string, " + ", ".join(
+        f"{c} string" for c in types
+    )
+    found = history.changed_values(spark.createDataFrame(rows, schema), types).collect()
+    assert sorted(tuple(r)[:3] + tuple(r)[5:] for r in found) == [
+        (2, "Owner_Agency", 8, 1, "County", "county"),
+        (3, "Average_Daily_Traffic", 8, 2, "1e6", "unknown"),
+        (3, "Latitude", 8, 2, "nan", "40.50"),
+        (3, "Owner_Agency", 8, 2, "county", None),
+    ]
+
+
+def test_forecasts_beat_the_most_frequent_condition(spark, sf):
+    found = history.forecast_next_condition(spark, sf).cache()
+    records = history._submissions(spark, sf, ["record_id", "inspected_at", history.COND])
+    assert found.count() == history.inspections_in_order(records).count()
+    sums = found.select(F.abs(F.col("prob_Good") + F.col("prob_Fair") + F.col("prob_Poor") - 1).alias("off"))
+    assert sums.where("off > 1e-9").count() == 0
+    judged = found.where("next_condition IS NOT NULL")
+    share = judged.groupBy("next_condition").count().agg(F.max("count")).first()[0] / judged.count()
+    assert judged.where("forecast = next_condition").count() / judged.count() > share
+    unknown = history.forecasts(found.select(*history.KEY, "inspected_at", history.COND, "next_condition", "is_test",
+                                             *[F.lit(1.0).alias(f) for f in history.FEATURES]).where("is_test"))
+    assert unknown.where("forecast IS NOT NULL OR prob_Good IS NOT NULL").count() == 0
