@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from spanlens.llm import hard_negatives as mining
+from spanlens.llm import queries
 from spanlens.llm.exact_copies import OwnerTrie, find_copies
 from spanlens.llm.hard_negatives import hard_negatives
 from spanlens.llm.phrases import collocations, frequent_phrases
@@ -165,3 +166,36 @@ def test_negatives_equal_brute_force(spark, monkeypatch, block):
 def test_negatives_of_no_rows(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert hard_negatives(table, table).count() == 0
+
+
+def table(spark, folder, name, *columns):
+    return [tuple(r) for r in spark.read.parquet(f"{folder}/{name}.parquet").select(*columns).collect()]
+
+
+def test_copies_of_whole_tables(spark, sf_small):
+    texts = table(spark, sf_small, "documents", "doc_id", "text")
+    groups = defaultdict(list)
+    for i, text in texts:
+        groups[lowered(text)].append(i)
+    expected = {
+        (i, max(ids), len(ids), i == max(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items() for i in ids
+    }
+    found = queries.document_copies(spark, sf_small)
+    assert found.columns == ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
+    assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_phrases_of_whole_tables(spark, sf_small):
+    counts = counted_phrases(table(spark, sf_small, "documents", "doc_id", "text", "lang"))
+    found = [tuple(r) for r in queries.document_phrases(spark, sf_small).collect()]
+    assert found and sorted(found) == best_phrases(counts, 100, 2000)
+
+
+def test_negatives_of_whole_tables_use_moved_labels(spark, sf_small):
+    rows = table(spark, sf_small, "embeddings", "vec_id", "embedding", "label")
+    rows = [(i, v, (y + 1) % 10 if i % 7 == 0 else y) for i, v, y in rows if v is not None and y is not None]
+    expected = brute_negatives(rows, {i for i, _, _ in rows if i % 100 == 0}, 5, 5)
+    found = queries.label_confusions(spark, sf_small)
+    assert found.columns[:3] == ["anchor_id", "positive_id", "rank"]
+    assert expected and {tuple(r) for r in found.collect()} == expected
