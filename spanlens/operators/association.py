@@ -133,3 +133,31 @@ def permutation_importance(
     out = hits.select("feature", baseline, drop.alias("accuracy_drop"))
     order = Window.partitionBy(F.lit(0)).orderBy(F.desc("accuracy_drop"), "feature")  # one row per feature
     return out.withColumn("rank", F.row_number().over(order))
+
+
+def drift_by_period(records: DataFrame, period: str, features: Sequence[str]) -> DataFrame:
+    """How far each feature's values in a period lie from those of all earlier periods.
+
+    drift is the largest difference between the two cumulative shares, over all values. NULL,
+    NaN and infinite values are missing. Columns: period, feature, n (values used),
+    pct_missing, n_before, drift (NULL where either side has no values).
+    """
+    used = {c: F.when(F.abs(F.col(c).cast("double")) < float("inf"), F.col(c).cast("double")) for c in features}
+    values = records.select(F.col(period).alias("period"), *[v.alias(c) for c, v in used.items()])
+    counts = values.groupBy("period").agg(F.count("*").alias("all"), *[F.count(c).alias(c) for c in features])
+    earlier = Window.partitionBy("feature").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    counts = melted(counts, features, "feature", "n", ["period", "all"])
+    counts = stage(counts.withColumn("n_before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "period-counts")
+    seen = melted(values, features, "feature", "value", ["period"]).groupBy("feature", "value", "period").agg(F.count("*").alias("c"))
+    judged = counts.where("n > 0 AND n_before > 0").select("feature", F.col("period").alias("judged"), "n", "n_before")
+    # Whole numbers: shares times both sizes. Values of the judged period add, earlier ones take away.
+    weight = F.col("c").cast("decimal(19,0)") * F.when(F.col("period") == F.col("judged"), F.col("n_before")).otherwise(-F.col("n"))
+    weighed = seen.join(judged, "feature").where("period <= judged").withColumn("series", F.struct("feature", "judged"))
+    weighed = weighed.groupBy("series", "value").agg(F.sum(weight).alias("weight"))
+    below = with_smaller(stage(weighed, "period-values"), "series", "value", "weight", "below", cells=16)
+    gaps = below.groupBy("series").agg(F.max(F.abs("below")).cast("double").alias("gap"))
+    gaps = gaps.select(F.col("series.feature").alias("feature"), F.col("series.judged").alias("period"), "gap")
+    return counts.join(gaps, ["feature", "period"], "left").select(
+        "period", "feature", "n", (100.0 * (F.col("all") - F.col("n")) / F.col("all")).alias("pct_missing"), "n_before",
+        (F.col("gap") / (F.col("n").cast("double") * F.col("n_before"))).alias("drift"),
+    )

@@ -15,6 +15,7 @@ from spanlens.operators.odds import fit_odds
 from spanlens.plans.assets import current_from_feed
 from spanlens.plans.condition_models import FEATURES, KEY, model_rows
 from spanlens.plans.condition_study import assets
+from spanlens.sources.feed import read_feed, rename_inventory, type_inventory
 from spanlens.storage import stage
 
 COND = presets.CONDITION
@@ -83,3 +84,11 @@ def odds_of(structures: DataFrame, features: list[str] = FEATURES) -> DataFrame:
 def poor_condition_odds(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much age, traffic, climate and a coastal location change the odds of being Poor."""
     return odds_of(assets(spark, base_dir, [*FEATURES, presets.LOCATION_TYPE, COND]))
+
+
+def feature_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the records of each month lie from all earlier ones, to see when a model needs refitting."""
+    named = rename_inventory(read_feed(spark, base_dir))
+    records = type_inventory(named.select("record_id", "received_at", *FEATURES).dropDuplicates(["record_id"]))
+    records = records.withColumn("month", F.date_trunc("month", "received_at"))
+    return association.drift_by_period(records, "month", FEATURES).withColumnRenamed("period", "month")

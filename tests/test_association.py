@@ -92,3 +92,20 @@ def test_odds_leave_out_constant_terms(spark):
     assert len(out) == 6
     assert {t for t, r in out.items() if r["odds_ratio"] is None} == {"Average_Daily_Traffic", "Average_Temperature", "Coastal"}
     assert all(r["ci_low"] < r["odds_ratio"] < r["ci_high"] for r in out.values() if r["odds_ratio"])
+
+
+def test_drift_equals_the_largest_gap_between_shares(spark):
+    rng = random.Random(4)
+    rows = [(m, float(rng.randint(0, 9 + 3 * m)) if rng.random() < 0.9 else float("nan"), None) for m in (1, 2, 4) for _ in range(60)]
+    rows += [(5, None, 1.0), (6, 3.0, 1.0)]
+    out = association.drift_by_period(spark.createDataFrame(rows, "m int, a double, b double"), "m", ["a", "b"]).collect()
+    found = {(r["period"], r["feature"]): r for r in out}
+    assert len(found) == 10
+    for (month, feature), r in found.items():
+        at = 1 if feature == "a" else 2
+        own = [x[at] for x in rows if x[0] == month and x[at] is not None and x[at] == x[at]]
+        old = [x[at] for x in rows if x[0] < month and x[at] is not None and x[at] == x[at]]
+        assert (r["n"], r["n_before"]) == (len(own), len(old))
+        gaps = [abs(sum(v <= x for v in own) / len(own) - sum(v <= x for v in old) / len(old)) for x in own + old] if own and old else None
+        assert r["drift"] == (pytest.approx(max(gaps), abs=1e-12) if gaps else None)
+    assert found[6, "b"]["drift"] == 0 and found[5, "a"]["pct_missing"] == 100
