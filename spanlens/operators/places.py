@@ -50,15 +50,18 @@ def nearest_place(
     places = stage(_on_sphere(places), "places")
     asking = stage(_on_sphere(asking.select(*at).distinct()), "asking-positions")
     count = places.count()
+    if not count:
+        return places.select("lat", "lon", F.lit(0.0).alias("km"), "place.*")
     side = 2.0 ** -max(0, round(math.log2(max(count, 1)) / 2))
     found = []
-    while count:
+    while True:
         cube = F.struct(*[F.floor(F.col(a) / side).alias(a) for a in _AXES])
         around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
         near = asking.withColumn("cube", cube)
         for a in _AXES:
             near = near.withColumn(f"step_{a}", F.explode(around))
-        near = near.select("lat", "lon", *_AXES, F.struct(*[(F.col(f"cube.{a}") + F.col(f"step_{a}")).alias(a) for a in _AXES]).alias("cube"))
+        beside = F.struct(*[(F.col(f"cube.{a}") + F.col(f"step_{a}")).alias(a) for a in _AXES])
+        near = near.select("lat", "lon", *_AXES, beside.alias("cube"))
         dealt = places.select(cube.alias("cube"), "place", *[F.col(c).alias(f"their_{c}") for c in ("lat", "lon", *_AXES)])
         km = great_circle_km(F.col("lat"), F.col("lon"), F.col("their_lat"), F.col("their_lon"))
         straight = F.sqrt(sum((F.col(a) - F.col(f"their_{a}")) ** 2 for a in _AXES))
@@ -72,8 +75,6 @@ def nearest_place(
         if side >= 2 or asking.isEmpty():
             break
         side *= 2
-    if not found:
-        return asking.select("lat", "lon", F.lit(None).cast("double").alias("km"), F.lit(None).cast(places.schema["place"].dataType).alias("place")).select("lat", "lon", "km", "place.*")
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
