@@ -28,7 +28,7 @@ def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Colu
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(part, F.lit(1.0))))
 
 
-def _on_sphere(df: DataFrame) -> DataFrame:
+def on_sphere(df: DataFrame) -> DataFrame:
     """Add the position on the unit sphere."""
     lat, lon = F.radians("lat"), F.radians("lon")
     return df.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
@@ -47,8 +47,8 @@ def nearest_place(
     """
     at = [F.col(latitude).cast("double").alias("lat"), F.col(longitude).cast("double").alias("lon")]
     places = places.select(*at, F.struct(*key).alias("place")).groupBy("lat", "lon").agg(F.min("place").alias("place"))
-    places = stage(_on_sphere(places), "places")
-    asking = stage(_on_sphere(asking.select(*at).distinct()), "asking-positions")
+    places = stage(on_sphere(places), "places")
+    asking = stage(on_sphere(asking.select(*at).distinct()), "asking-positions")
     count = places.count()
     if not count:
         return places.select("lat", "lon", F.lit(0.0).alias("km"), "place.*")
