@@ -24,12 +24,13 @@ from spanlens.storage import stage
 
 #: Hidden states, and classes that the words are dealt to by their last letters.
 STATES, CLASSES = 6, 256
-#: Baum-Welch passes over the corpus.
-PASSES = 3
+#: Baum-Welch ends when a pass over the corpus gains less than this log likelihood (natural) per token.
+LEAST_GAIN = 0.002
 #: What is added to every word count.
 SMOOTHING = 0.1
-#: Tokens of the stretches that Baum-Welch learns from, and stretches that advance together.
-STRETCH, TOGETHER = 128, 4096
+#: Tokens that a stretch of a text adds to Baum-Welch, tokens read before and after them for
+#: their context, and stretches that advance together.
+STRETCH, CONTEXT, TOGETHER = 128, 24, 4096
 #: Texts of a block.
 BLOCK_ROWS = 2048
 
@@ -175,29 +176,39 @@ class WordStates:
                 tape.append((state, seen, scale))
         return logs
 
-    def expected_counts(self, classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and emissions, by the forward and backward recursions."""
+    def expected_counts(
+        self, classes: np.ndarray, lengths: np.ndarray, lead: np.ndarray, upto: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Expected starts, moves and emissions, by the forward and backward recursions.
+
+        Of every sequence, the tokens from `lead` to before `upto` count, with the moves that
+        lead to them; the others are context. A sequence without a lead begins a text. Also
+        returns the log likelihood of the tokens that count.
+        """
         tape: list = []
         self.forward(classes, lengths, tape)
         starts, k = np.cumsum(lengths) - lengths, len(self.start)
         moves, emits = np.zeros((k, k)), np.zeros((len(self.emits[0]), k))
-        after = np.ones((0, k))
+        after, gained = np.ones((0, k)), 0.0
         for t in range(len(tape) - 1, -1, -1):
-            state, _, _ = tape[t]
+            state, _, scale = tape[t]
             n = len(state)
             back = np.ones((n, k))
             if t + 1 < len(tape):
-                _, seen, scale = tape[t + 1]
+                _, seen, next_scale = tape[t + 1]
                 m = len(seen)
-                weighed = seen * after / scale[:, None]
+                weighed = seen * after / next_scale[:, None]
                 back[:m] = weighed @ self.moves.T
-                moves += state[:m].T @ weighed
-            chance = state * back
+                moves += (state[:m] * ((lead[:m] <= t + 1) & (t + 1 < upto[:m]))[:, None]).T @ weighed
+            counts = (lead[:n] <= t) & (t < upto[:n])
+            chance = state * back * counts[:, None]
+            gained += float(np.log(scale) @ counts)
             at = classes[starts[:n] + t]
             for j in range(k):
                 emits[:, j] += np.bincount(at, chance[:, j], len(emits))
             after = back
-        return chance.sum(axis=0), moves * self.moves, emits.T
+        # Only sequences without a lead count their first token, and these begin a text.
+        return chance.sum(axis=0), moves * self.moves, emits.T, gained
 
 
 def _longest_first(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -209,12 +220,15 @@ def _longest_first(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)
 
 
-def _stretches(lengths: np.ndarray) -> np.ndarray:
-    """Lengths of texts cut into stretches."""
+def _stretches(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Texts cut into stretches: first token with context, length with context, and which tokens count."""
     counts = -(-lengths // STRETCH)
-    sizes = np.full(int(counts.sum()), STRETCH)
-    sizes[np.cumsum(counts) - 1] = lengths - (counts - 1) * STRETCH
-    return sizes
+    nth = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
+    begin, size = np.repeat(np.cumsum(lengths) - lengths, counts), np.repeat(lengths, counts)
+    first = np.maximum(nth * STRETCH - CONTEXT, 0)
+    lead = nth * STRETCH - first
+    upto = np.minimum((nth + 1) * STRETCH, size) - first
+    return begin + first, np.minimum((nth + 1) * STRETCH + CONTEXT, size) - first, lead, upto
 
 
 def _summed(blocks: DataFrame, counts) -> np.ndarray:
@@ -234,10 +248,12 @@ def _summed(blocks: DataFrame, counts) -> np.ndarray:
     return np.array([n for _, n in sorted(rows)])
 
 
-def fit_states(blocks: DataFrame, passes: int = PASSES) -> tuple[WordStates, np.ndarray]:
+def fit_states(blocks: DataFrame, least_gain: float = LEAST_GAIN) -> tuple[WordStates, np.ndarray]:
     """Baum-Welch over the training texts of all blocks; also returns the tokens of each class.
 
-    Texts are learned in stretches, so that thousands advance together; all tokens count.
+    Texts are learned in stretches, so that thousands advance together. Every token and every
+    move between two tokens counts once, and starts are counted where texts begin. Passes go on
+    until one gains less than `least_gain` per token.
     """
 
     def classes_of(training: np.ndarray, lengths: np.ndarray, codes: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -251,20 +267,25 @@ def fit_states(blocks: DataFrame, passes: int = PASSES) -> tuple[WordStates, np.
     if not len(mass):
         mass = np.zeros(CLASSES)
     model = WordStates.initial(mass)
-    for _ in range(passes if mass.sum() else 0):
+    before, gain = -np.inf, np.inf
+    while mass.sum() and gain >= least_gain:
 
         def expected(*block: np.ndarray, model: WordStates = model) -> np.ndarray:
-            total = np.zeros(STATES * (1 + STATES + CLASSES))
-            sizes, seen = _stretches(block[1][block[0].astype(bool)]), classes_of(*block)
-            ends = np.cumsum(sizes)
-            for at in range(0, len(sizes), TOGETHER):
-                part = sizes[at : at + TOGETHER]
-                order, tokens = _longest_first(part)
-                counts = model.expected_counts(seen[ends[at] - sizes[at] :][tokens], part[order])
-                total += np.concatenate([c.ravel() for c in counts])
+            total = np.zeros(STATES * (1 + STATES + CLASSES) + 1)
+            stretches, seen = _stretches(block[1][block[0].astype(bool)]), classes_of(*block)
+            for at in range(0, len(stretches[0]), TOGETHER):
+                first, sizes, lead, upto = (x[at : at + TOGETHER] for x in stretches)
+                order = np.argsort(-sizes, kind="stable")
+                first, sizes = first[order], sizes[order]
+                tokens = np.arange(int(sizes.sum())) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+                counts = model.expected_counts(seen[tokens], sizes, lead[order], upto[order])
+                total += np.concatenate([np.ravel(c) for c in counts])
             return total
 
-        start, moves, emits = np.split(_summed(blocks, expected), [STATES, STATES * (1 + STATES)])
+        start, moves, emits, (likelihood,) = np.split(
+            _summed(blocks, expected), np.cumsum([STATES, STATES * STATES, STATES * CLASSES])
+        )
+        gain, before = likelihood / mass.sum() - before, likelihood / mass.sum()
         model = WordStates.from_counts(start, moves.reshape(STATES, STATES), emits.reshape(STATES, CLASSES))
     return model, mass
 

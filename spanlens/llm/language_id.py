@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from spanlens.llm.carried import result_schema
 from spanlens.llm.labelled_sample import sample_per_label
 
-#: Labelled documents per language that the fit may use.
-FIT_ROWS_PER_LANGUAGE = 600
+#: Labelled documents per language that the fit may use; their texts are read whole.
+FIT_ROWS_PER_LANGUAGE = 400
 #: Bytes of a window, in training and in prediction.
 WINDOW = 128
 #: Windows that advance together.
@@ -108,15 +108,21 @@ class ByteNetwork:
                 back = back * keep + rec.T @ d_rec
         return grads, loss
 
-    def fit(self, windows: np.ndarray, targets: np.ndarray, updates: int = 160, batch: int = 128) -> ByteNetwork:
-        """Adam on random batches of equally long windows; windows is (window, time)."""
+    def fit(self, windows: np.ndarray, targets: np.ndarray, least_updates: int = 160, batch: int = 256) -> ByteNetwork:
+        """Adam on batches of equally long windows; windows is (window, time).
+
+        Every window is learned once in random order, and all of them again while there have been
+        fewer than `least_updates` batches.
+        """
         rng = np.random.default_rng(11)
+        batches = -(-len(windows) // batch)
+        rounds = -(-least_updates // batches)
+        order = [part for _ in range(rounds) for part in np.array_split(rng.permutation(len(windows)), batches)]
         mean = {n: np.zeros_like(v) for n, v in self.weights.items()}
         square = {n: np.zeros_like(v) for n, v in self.weights.items()}
-        for step in range(1, updates + 1):
-            pick = rng.integers(0, len(windows), batch)
+        for step, pick in enumerate(order, 1):
             grads, _ = self.gradients(windows[pick].T, targets[pick])
-            rate = 0.02 * (1 - step / (updates + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            rate = 0.02 * (1 - step / (len(order) + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             for name, g in grads.items():
                 mean[name] = 0.9 * mean[name] + 0.1 * g
                 square[name] = 0.99 * square[name] + 0.01 * g * g
@@ -156,22 +162,19 @@ def fit_languages(
 ) -> ByteNetwork:
     """Train a network on at most about `rows_per_language` texts of each language.
 
-    Each chosen text gives three windows, spread over its length. Rows without text or
+    The chosen texts are cut into windows, and all windows are learned. Rows without text or
     language are not used; without any others, the network knows no language.
     """
     usable = labelled.select(key, text, label).where(F.length(text) > 0)
-    chosen = sample_per_label(usable, label, key, rows_per_language)
-    size = F.length(text)
-    parts = [F.substring(F.col(text), (size * share).cast("int") + 1, F.lit(WINDOW)) for share in (0.0, 0.4, 0.75)]
-    rows = chosen.select(F.col(label).alias("label"), F.array(*parts).alias("parts")).collect()
-    languages = sorted({r["label"] for r in rows})
+    rows = sample_per_label(usable, label, key, rows_per_language).select(text, label).collect()
+    languages = sorted({r[1] for r in rows})
     if not languages:
         return ByteNetwork([])
-    pieces = sorted((p, r["label"]) for r in rows for p in r["parts"])
-    windows = np.array(
-        [np.frombuffer(t[:WINDOW].ljust(WINDOW), dtype=np.uint8) for t in _fold_case([p for p, _ in pieces])]
-    )
-    targets = np.array([languages.index(x) for _, x in pieces])
+    texts = sorted((_fold_case([t])[0], x) for t, x in rows)
+    counts = [-(-len(t) // WINDOW) for t, _ in texts]
+    data = b"".join(t.ljust(n * WINDOW) for (t, _), n in zip(texts, counts))
+    windows = np.frombuffer(data, dtype=np.uint8).reshape(-1, WINDOW)
+    targets = np.repeat([languages.index(x) for _, x in texts], counts)
     return ByteNetwork(languages).fit(windows, targets)
 
 

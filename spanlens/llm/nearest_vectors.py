@@ -21,10 +21,11 @@ from spanlens.storage import stage
 
 #: Tables, projections of each, and the width of a step.
 TABLES, PROJECTIONS, STEP_WIDTH = 3, 4, 1.5
-#: A query visits cells of a table until they hold this share of all rows, and this many rows.
-SHARE, LEAST_ROWS = 0.35, 2000
-#: Rows of a cell that one task compares; larger cells are split.
-CELL_ROWS = 4000
+#: A query visits cells of a table until they hold this share of all rows, and this many rows
+#: for each neighbour it asks for.
+SHARE, ROWS_PER_NEIGHBOUR = 0.35, 100
+#: Rows of a cell, and queries that visit it, that one task compares; larger cells are split.
+CELL_ROWS, CELL_QUERIES = 4000, 4000
 
 _CELL = "dims int, table int, cell long"
 
@@ -123,7 +124,7 @@ def nearest(
                     outside = np.maximum(steps - positions[:, None], positions[:, None] - steps - 1)
                     order = np.argsort((np.maximum(outside, 0) ** 2).sum(axis=2), axis=1, kind="stable")
                     before = np.cumsum(count[order], axis=1) - count[order]
-                    row, at = np.nonzero(before < max(SHARE * count.sum(), LEAST_ROWS))
+                    row, at = np.nonzero(before < max(SHARE * count.sum(), ROWS_PER_NEIGHBOUR * k))
                     visited = order[row, at]
                     row, visited = np.repeat(row, parts[visited]), np.repeat(visited, parts[visited])
                     opens = np.flatnonzero(np.diff(row * len(cell) + visited, prepend=-1))
@@ -155,10 +156,14 @@ def nearest(
             out = [np.repeat(asking, keep.sum(axis=1)), near[keep], scores[keep]]
         return pa.table([pa.array(x) for x in out], names=["query_id", "id", "score"])
 
-    place = ["dims", "table", "cell", "part"]
+    place = ["dims", "table", "cell", "part", "portion"]
+    # No cell is visited by more than all queries, so their number bounds the portions.
+    portions = max(1, -(-asked.count() // CELL_QUERIES))
     members = index.join(cells.drop("count"), ["dims", "table", "cell"])
     members = members.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    members = members.withColumn("portion", F.explode(F.sequence(F.lit(0), F.lit(portions - 1))))
     probes = asked.mapInArrow(probe, f"{_CELL}, part int, id long, v array<double>")
+    probes = probes.withColumn("portion", F.pmod(F.xxhash64("id", F.lit("portion")), F.lit(portions)).cast("int"))
     pairs = members.select(*place, "id", "v").groupBy(*place).cogroup(probes.groupBy(*place))
     merged = pairs.applyInArrow(compare, "query_id long, id long, score double").dropDuplicates(["query_id", "id"])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

@@ -1,9 +1,11 @@
 """Corpus operators against brute force on small made-up rows, odd ones among them."""
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 from functools import partial
 
 import numpy as np
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
-from spanlens.llm import shingle_join, suffix_dedup
+from spanlens.llm import hidden_markov, nearest_vectors, shingle_join, suffix_dedup
 from spanlens.llm.components import connected_components
 from spanlens.llm.decontamination import benchmark_windows, find_passages, without_passages
 from spanlens.llm.hidden_markov import score_texts
@@ -242,12 +244,78 @@ def test_language_and_quality_on_held_out_rows(spark):
     assert {languages[i]["lang_pred"] for i in (1000, 1001, None)} == {UNDETERMINED}
 
 
-def test_likelihoods_beat_word_counts_and_sum_to_one(spark, docs, texts):
-    scored = by_id(score_texts(docs.withColumn("training", F.lit(True)), "training"))
-    words = [len((t or "").encode().split()) + 1 for t in texts]
-    assert [scored[i]["n_tokens"] for i in range(len(texts))] == words
-    assert scored[0]["train_tokens"] == sum(words) + words[20] * 2
-    assert all(r["n_known"] == r["n_tokens"] and r["score"] < 0 for r in scored.values())
+def test_likelihoods_equal_plain_recursions(docs, texts, monkeypatch):
+    """Word counts and a token-by-token forward recursion under the fitted states."""
+    fitted = []
+    fit = hidden_markov.fit_states
+    monkeypatch.setattr(hidden_markov, "fit_states", lambda blocks: fitted.append(fit(blocks)) or fitted[0])
+    training = F.coalesce(F.col("doc_id") % 3 != 0, F.lit(False))
+    scored = by_id(score_texts(docs.withColumn("training", training), "training"))
+    tokens = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    learned = [i for i in range(len(texts)) if i % 3] + [20]
+    counts = Counter(w for i in learned for w in tokens[i])
+    total, distinct = sum(counts.values()), len(counts)
+    states, mass = fitted[0]
+    classes = {w: hidden_markov._class_of(w) if w else 0 for t in tokens for w in t}
+    members = Counter(classes[w] for w in counts)
+    assert mass.sum() == total
+    for i, own in enumerate(tokens):
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in own)
+        score, chance = 0.0, states.start
+        for n, w in enumerate(own):
+            c = classes[w]
+            chance = (chance @ states.moves if n else chance) * states.emits[:, c]
+            score += math.log10(chance.sum() * (counts[w] + 0.1) / (mass[c] + 0.1 * (members[c] + 1)))
+            chance = chance / chance.sum()
+        row = scored[i]
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(w in counts for w in own), total)
+        assert row["base_score"] == pytest.approx(base) and row["score"] == pytest.approx(score), i
+
+
+def test_stretches_count_what_whole_texts_count(monkeypatch):
+    """Every token and move once, starts only where texts begin, and nearly the same expectations."""
+    rng = np.random.default_rng(1)
+    lengths = np.array([1, 5, 300, 128, 129, 700])
+    classes = rng.integers(0, hidden_markov.CLASSES, lengths.sum())
+    model = hidden_markov.WordStates.initial(np.bincount(classes, minlength=hidden_markov.CLASSES))
+
+    def counted():
+        first, sizes, lead, upto = hidden_markov._stretches(lengths)
+        order = np.argsort(-sizes, kind="stable")
+        tokens = np.concatenate([np.arange(first[i], first[i] + sizes[i]) for i in order])
+        return model.expected_counts(classes[tokens], sizes[order], lead[order], upto[order])
+
+    cut = counted()
+    monkeypatch.setattr(hidden_markov, "STRETCH", 1000)
+    whole = counted()
+    assert [np.sum(x) for x in cut[:3]] == pytest.approx([6, lengths.sum() - 6, lengths.sum()])
+    assert all(np.allclose(a, b, atol=0.5) for a, b in zip(cut[:3], whole[:3]))
+    assert cut[3] == pytest.approx(whole[3], rel=1e-4)
+
+
+def test_states_predict_held_out_texts_better_than_word_counts(spark):
+    """Made-up texts that switch between two sets of words."""
+    rng = random.Random(6)
+    sets = [["".join(rng.choices("abcdefghijklmnop", k=4)) for _ in range(60)] for _ in range(2)]
+    texts = [" ".join(rng.choice(sets[(i + n // 40) % 2]) for n in range(120)) for i in range(400)]
+    rows = [(i, t, i % 10 != 0) for i, t in enumerate(texts)]
+    scored = score_texts(spark.createDataFrame(rows, "doc_id long, text string, training boolean"), "training")
+    held_out = scored.where("doc_id % 10 = 0").collect()
+    assert all(r["score"] > r["base_score"] + 10 for r in held_out)
+
+
+def test_nearest_vectors_are_found_without_visiting_most_rows(spark, monkeypatch):
+    """At least nine in ten true neighbours, with queries of a cell dealt to several tasks."""
+    monkeypatch.setattr(nearest_vectors, "CELL_QUERIES", 30)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(60, 16))[rng.integers(0, 60, 6000)] + 0.4 * rng.normal(size=(6000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest(table, table.where("vec_id % 60 = 0"), k=10).collect()
+    assert len(found) == 1000
+    scores = vectors[::60] @ vectors.T
+    scores[np.arange(100), np.arange(0, 6000, 60)] = -np.inf
+    true = {(i * 60, int(j)) for i, row in enumerate(np.argsort(-scores, axis=1)[:, :10]) for j in row}
+    assert len(true & {(r["query_id"], r["vec_id"]) for r in found}) >= 900
 
 
 def test_nearest_vectors_equal_brute_force_on_small_tables(spark):
