@@ -159,18 +159,18 @@ class WordStates:
     def forward(self, classes: np.ndarray, lengths: np.ndarray, tape: list | None = None) -> np.ndarray:
         """Natural log likelihood of each sequence by the scaled forward recursion.
 
-        Sequences stand on end in `classes`, longest first; all advance together.
+        Sequences stand on end in `classes`, longest first; all advance together. Arrays hold a
+        row for each state, so that numpy works along the many sequences.
         """
         starts = np.cumsum(lengths) - lengths
         running = len(lengths) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
-        columns = np.ascontiguousarray(self.emits.T)
         logs = np.zeros(len(lengths))
-        state = np.tile(self.start, (len(lengths), 1))
+        state = np.repeat(self.start[:, None], len(lengths), axis=1)
         for t, n in enumerate(running.tolist()):
-            seen = columns[classes[starts[:n] + t]]
-            state = (state[:n] @ self.moves if t else state) * seen
-            scale = state.sum(axis=1)
-            state /= scale[:, None]
+            seen = self.emits.take(classes[starts[:n] + t], axis=1)
+            state = (self.moves.T @ state[:, :n] if t else state) * seen
+            scale = state.sum(axis=0)
+            state /= scale
             logs[:n] += np.log(scale)
             if tape is not None:
                 tape.append((state, seen, scale))
@@ -188,27 +188,27 @@ class WordStates:
         tape: list = []
         self.forward(classes, lengths, tape)
         starts, k = np.cumsum(lengths) - lengths, len(self.start)
-        moves, emits = np.zeros((k, k)), np.zeros((len(self.emits[0]), k))
-        after, gained = np.ones((0, k)), 0.0
+        moves, emits = np.zeros((k, k)), np.zeros(self.emits.shape)
+        after, gained = np.ones((k, 0)), 0.0
         for t in range(len(tape) - 1, -1, -1):
             state, _, scale = tape[t]
-            n = len(state)
-            back = np.ones((n, k))
+            n = len(scale)
+            back = np.ones((k, n))
             if t + 1 < len(tape):
                 _, seen, next_scale = tape[t + 1]
-                m = len(seen)
-                weighed = seen * after / next_scale[:, None]
-                back[:m] = weighed @ self.moves.T
-                moves += (state[:m] * ((lead[:m] <= t + 1) & (t + 1 < upto[:m]))[:, None]).T @ weighed
+                m = len(next_scale)
+                weighed = seen * after / next_scale
+                back[:, :m] = self.moves @ weighed
+                moves += (state[:, :m] * ((lead[:m] <= t + 1) & (t + 1 < upto[:m]))) @ weighed.T
             counts = (lead[:n] <= t) & (t < upto[:n])
-            chance = state * back * counts[:, None]
+            chance = state * back * counts
             gained += float(np.log(scale) @ counts)
             at = classes[starts[:n] + t]
             for j in range(k):
-                emits[:, j] += np.bincount(at, chance[:, j], len(emits))
+                emits[j] += np.bincount(at, chance[j], emits.shape[1])
             after = back
         # Only sequences without a lead count their first token, and these begin a text.
-        return chance.sum(axis=0), moves * self.moves, emits.T, gained
+        return chance.sum(axis=1), moves * self.moves, emits, gained
 
 
 def _longest_first(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
