@@ -157,6 +157,19 @@ def test_a_booster_read_early_is_the_shorter_fit(made_up):
     assert (late.argmax(axis=1) == y).mean() > 0.8
 
 
+def test_a_row_goes_down_each_tree_once_for_all_settings(made_up, monkeypatch):
+    x, y = made_up
+    grid = {"n_estimators": [2, 3], "max_depth": [2, None], "min_samples_split": [2, 50, 600]}
+    settings = dict(enumerate(tuning.expand_grid(grid)))
+    trees, walked = forest.grow_forest(x, y, 3, 3, (1,)), []
+    find_leaves = tuning.find_leaves
+    monkeypatch.setattr(tuning, "find_leaves", lambda tree, rows: walked.append(len(rows)) or find_leaves(tree, rows))
+    for number, shares in tuning._read_forest(settings, [trees], x):
+        count, depth, least = settings[number].values()
+        assert np.allclose(shares, sum(next(forest.read_tree(t, x, [depth], least)) for t in trees[:count]))
+    assert sum(walked) == 3 * len(x)
+
+
 def test_network_gradients_equal_differences_of_the_loss(made_up):
     x, y = made_up
     rng = np.random.default_rng(2)
