@@ -170,6 +170,22 @@ def test_a_row_goes_down_each_tree_once_for_all_settings(made_up, monkeypatch):
     assert sum(walked) == 3 * len(x)
 
 
+@pytest.mark.parametrize("depth", [1, 3, 7])
+def test_a_row_gets_the_value_of_the_leaf_it_steps_down_to(made_up, depth):
+    x, y = made_up
+    model = boosting.fit_booster(x, y, 3, 2, (1,), depth=depth)
+    binned = [np.searchsorted(edges, column) for edges, column in zip(model.edges, x.T)]
+    margins = np.zeros((3, len(x)))
+    for step, own, row in np.ndindex(2, 3, len(x)):
+        node = 0
+        for _ in range(depth):
+            node = 2 * node + 1 + int(binned[model.feature[step, own, node]][row] > model.cut[step, own, node])
+        margins[own, row] += model.values[step, own, node]
+    power = np.exp(margins)
+    assert np.allclose(next(boosting.boosted_shares(model, x, [2])), (power / power.sum(axis=0)).T)
+    assert len(boosting._sides(depth)[0, 0]) == -(-(2**depth) // 64)
+
+
 def test_network_gradients_equal_differences_of_the_loss(made_up):
     x, y = made_up
     rng = np.random.default_rng(2)
