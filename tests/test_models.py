@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spanlens.operators import boosting, fits, forest, metrics, models, network, tuning
+from spanlens.operators import boosting, deep_tree, fits, forest, metrics, models, network, tuning
 from spanlens.operators.ensemble import fit_stacking
 from spanlens.operators.sampling import stratified_folds
 from spanlens.plans import condition_models
@@ -157,6 +157,22 @@ def test_a_booster_read_early_is_the_shorter_fit(made_up):
     assert (late.argmax(axis=1) == y).mean() > 0.8
 
 
+def test_a_tree_grown_in_parts_uses_all_rows(spark):
+    # Made-up rows: only rows that agree in both features share a leaf.
+    rng = np.random.default_rng(2)
+    rows = [(i, float(a), float(b), "xy"[int(c)]) for i, (a, b, c) in enumerate(zip(*rng.integers(0, 40, (2, 3000)), rng.integers(0, 2, 3000)))]
+    rows += [(3000 + i, 50.0, 50.0, "xy"[i % 4 == 0]) for i in range(900)]
+    table = spark.createDataFrame(rows, "id int, a double, b double, cls string")
+    tree = deep_tree.grow_deep_tree(table, FEATURES, "cls", ["x", "y"], part_rows=800)
+    assert tree.parts.count() > 3
+    found = deep_tree.with_tree_shares(table, FEATURES, "shares", tree).collect()
+    alike = {}
+    for _, a, b, label in rows:
+        alike.setdefault((a, b), []).append(label == "x")
+    assert sorted(r["id"] for r in found) == list(range(3900))
+    assert all(r["shares"][0] == pytest.approx(np.mean(alike[r["a"], r["b"]])) for r in found)
+
+
 def test_a_row_goes_down_each_tree_once_for_all_settings(made_up, monkeypatch):
     x, y = made_up
     grid = {"n_estimators": [2, 3], "max_depth": [2, None], "min_samples_split": [2, 50, 600]}
