@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spanlens import presets
 from spanlens.operators.cleaning import impute_mean, impute_median
-from spanlens.plans.assets import prepared_from_feed
+from spanlens.plans.assets import latest_per_key, prepared_from_feed
 from spanlens.streaming.feed_streams import stream_condition_counts
 
 
@@ -33,3 +33,13 @@ def test_streams_read_a_folder_of_part_files(spark, sf, tmp_path):
         pq.write_table(pa.table(part), folder / f"part-{i}.parquet")
     counts = [df.agg(F.sum("n")).first()[0] for df in (stream_condition_counts(spark, d) for d in (sf, str(tmp_path)))]
     assert counts[0] == counts[1] > 0
+
+
+def test_latest_rows_are_picked_without_an_aggregate_over_whole_rows(spark):
+    rows = [(1, "A", 5, 1, "old"), (1, "A", 7, 2, "tie"), (1, "A", 7, 3, "new"), (2, "A", None, 4, "undated"), (None, "A", 9, 5, "no key")]
+    columns = "State_Code int, Structure_Number string, received_at int, record_id int, value string"
+    latest = latest_per_key(spark.createDataFrame(rows, columns))
+    assert sorted(r.value for r in latest.collect()) == ["new", "undated"]
+    assert "Aggregate" not in latest._jdf.queryExecution().executedPlan().toString()
+    counted = latest_per_key(spark.createDataFrame(rows, columns), count_distinct="record_id", first_of="received_at")
+    assert sorted(tuple(r)[-3:] for r in counted.collect()) == [("new", 5, 3), ("undated", None, 1)]
