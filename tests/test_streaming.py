@@ -75,6 +75,21 @@ def test_upsert_stream_restarts_and_ignores_replayed_epochs(spark, data_root):
     assert_same_rows(out, sql.STREAM_UPSERT_CURRENT_ASSETS_SQL, odd, ["State_Code", "Structure_Number"])
 
 
+def test_micro_batches_are_merged_without_a_copy_in_memory(spark):
+    class Table:
+        cached = None
+
+        def last_epoch(self):
+            return -1
+
+        def merge(self, rows, batch_ids, epoch):
+            self.cached = rows.is_cached
+
+    table = Table()
+    fs.merge_micro_batch(table, spark.createDataFrame([(1,)], "batch_id long"), 0)
+    assert table.cached is False
+
+
 def test_scoring_restarts_with_the_saved_model(spark, data_root):
     folder, files = _split_feed(data_root)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
