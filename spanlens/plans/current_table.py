@@ -136,38 +136,18 @@ class CurrentTable:
         return version + 1
 
     def _combine(self, existing: DataFrame, incoming: DataFrame, columns: list[str]) -> DataFrame:
-        value_cols = [c for c in columns if c not in self.key]
-        a = existing.select(
-            *self.key,
-            F.struct(*value_cols).alias("a_row"),
-            F.col("first_received_at").alias("a_first"),
-            F.col("record_ids").alias("a_ids"),
-        )
-        b = incoming.select(
-            *self.key,
-            F.struct(*value_cols).alias("b_row"),
-            F.col("first_received_at").alias("b_first"),
-            F.col("record_ids").alias("b_ids"),
-        )
-        j = a.join(b, self.key, "full_outer")
-        a_rank = F.struct(F.col("a_row.received_at"), F.col("a_row.record_id"))
-        b_rank = F.struct(F.col("b_row.received_at"), F.col("b_row.record_id"))
-        take_b = F.col("a_row").isNull() | (F.col("b_row").isNotNull() & (b_rank > a_rank))
-        row = F.when(take_b, F.col("b_row")).otherwise(F.col("a_row"))
-        ids = F.array_union(
-            F.coalesce(F.col("a_ids"), F.array().cast("array<bigint>")),
-            F.coalesce(F.col("b_ids"), F.array().cast("array<bigint>")),
-        )
-        out = j.select(
-            *self.key,
-            row.alias("__row"),
-            F.least("a_first", "b_first").alias("first_received_at"),
-            ids.alias("record_ids"),
-        )
-        return out.select(
-            *[F.col(c) if c in self.key else F.col(f"__row.{c}").alias(c) for c in columns],
-            "first_received_at",
-            "record_ids",
+        values = [c for c in columns if c not in self.key]
+        kept = [*values, "first_received_at", "record_ids"]
+        new = incoming.select(*self.key, *[F.col(c).alias(f"new_{c}") for c in kept], F.lit(True).alias("arrived"))
+        old = existing.select(*self.key, *kept, F.lit(True).alias("stored"))
+        rank, new_rank = (F.struct(f"{p}received_at", f"{p}record_id") for p in ("", "new_"))
+        newer = F.col("stored").isNull() | (F.col("arrived").isNotNull() & (new_rank > rank))
+        met = old.join(new, self.key, "full_outer").withColumn("newer", newer)
+        none = F.array().cast("array<bigint>")
+        return met.select(
+            *[F.col(c) if c in self.key else F.when(F.col("newer"), F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in columns],
+            F.least("first_received_at", "new_first_received_at").alias("first_received_at"),
+            F.array_union(F.coalesce("record_ids", none), F.coalesce("new_record_ids", none)).alias("record_ids"),
         )
 
     def merge_pending(self, feed_typed: DataFrame, batches: DataFrame, arrived_before=None) -> int | None:

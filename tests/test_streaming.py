@@ -90,6 +90,17 @@ def test_micro_batches_are_merged_without_a_copy_in_memory(spark):
     assert table.cached is False
 
 
+def test_a_later_merge_keeps_the_newest_row_and_all_record_ids(spark):
+    columns = "State_Code int, Structure_Number string, received_at long, record_id long, value string"
+    table = CurrentTable(spark, f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/table")
+    first = [(1, "A", 7, 3, "new"), (1, "B", 5, 4, None), (1, "C", 5, 5, "kept")]
+    second = [(1, "A", 6, 9, "late"), (1, "B", 5, 6, "tie"), (1, "D", 1, 7, "added"), (1, "A", 7, 3, "new")]
+    for rows in (first, second):
+        table.merge(spark.createDataFrame(rows, columns), spark.range(1).withColumnRenamed("id", "batch_id"))
+    found = {r.Structure_Number: (r.value, r.first_received_at, r.n_submissions) for r in table.read().collect()}
+    assert found == {"A": ("new", 6, 2), "B": ("tie", 5, 2), "C": ("kept", 5, 1), "D": ("added", 1, 1)}
+
+
 def test_scoring_restarts_with_the_saved_model(spark, data_root):
     folder, files = _split_feed(data_root)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
