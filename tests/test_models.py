@@ -127,6 +127,21 @@ def test_a_tree_read_at_a_depth_is_the_tree_grown_to_it(made_up):
     assert whole.depth.max() > 4 and (deepest.argmax(axis=1) == y).mean() > (at_four.argmax(axis=1) == y).mean()
 
 
+def test_rows_reach_their_leaves_block_by_block(made_up, monkeypatch):
+    x, y = made_up
+    tree = forest.grow_tree(x, y, np.ones(500), 3, np.random.default_rng(1), tried=2)
+    walked, walk = [], forest._walk
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(forest, "_walk", lambda *args: walked.append(len(args[4])) or walk(*args))
+    leaves = forest.find_leaves(tree, x)
+    assert sum(walked) == 500 and max(walked) == 64
+    for row, leaf in zip(x, leaves):
+        node = 0
+        while tree.below[node]:
+            node = tree.below[node] + (row[tree.feature[node]] > tree.threshold[node])
+        assert node == leaf
+
+
 def test_trees_obey_their_limits_and_split_best(made_up):
     x, y = made_up
     tree = forest.grow_tree(x, y, np.ones(500), 3, np.random.default_rng(1), tried=4, least_in_leaf=7)
